@@ -16,12 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.session import checkpoint_dir
-
-
-def _persist(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tradeledger.session import cut_lineage
 
 
 def parent_edges(products: DataFrame) -> DataFrame:
@@ -36,9 +31,9 @@ def ancestors(products: DataFrame) -> DataFrame:
     """``(id, ancestor_id, depth)``: each product at depth 0 and every part its chain
     reaches, at the depth where it is first met."""
     ids = products.select("id").distinct()
-    found = _persist(ids.select("id", F.col("id").alias("ancestor_id"), F.lit(0).alias("depth")))
+    found = cut_lineage(ids.select("id", F.col("id").alias("ancestor_id"), F.lit(0).alias("depth")))
     # jump: (id, hop) = the 2^k-th predecessor, kept only while the chain may go on.
-    jump = _persist(parent_edges(products).select("id", F.col("parent").alias("hop")))
+    jump = cut_lineage(parent_edges(products).select("id", F.col("parent").alias("hop")))
     step = 1
     while jump.limit(1).count() > 0:
         reach = found.select(F.col("id").alias("hop"), F.col("ancestor_id"),
@@ -46,7 +41,7 @@ def ancestors(products: DataFrame) -> DataFrame:
         new = (jump.join(reach, "hop")
                .select("id", "ancestor_id", (F.col("d") + F.lit(step)).alias("depth"))
                .join(found.select("id", "ancestor_id"), ["id", "ancestor_id"], "left_anti"))
-        found = _persist(found.unionByName(new))
+        found = cut_lineage(found.unionByName(new))
         # Double the jump.  A part whose jump lands on a finished part (its chain ended
         # or looped) is finished too: the pairs just added complete it.
         nxt = (jump.join(jump.select(F.col("id").alias("hop"), F.col("hop").alias("hop2")), "hop")
@@ -54,7 +49,7 @@ def ancestors(products: DataFrame) -> DataFrame:
         # Stop following a part once its next jump lands on a part already on its chain.
         nxt = nxt.join(found.select("id", F.col("ancestor_id").alias("hop")), ["id", "hop"],
                        "left_anti")
-        jump = _persist(nxt)
+        jump = cut_lineage(nxt)
         step *= 2
     return found
 
@@ -68,8 +63,8 @@ def roots(products: DataFrame) -> DataFrame:
     of predecessors, so the rounds are also bounded by ``log2(products)``: after that
     many doublings every chain has visited all of its parts.
     """
-    edges = _persist(parent_edges(products))
-    low = _persist(products.select("id", F.col("id").alias("low")))
+    edges = cut_lineage(parent_edges(products))
+    low = cut_lineage(products.select("id", F.col("id").alias("low")))
     jump = edges.select("id", F.col("parent").alias("hop"))
     n = products.count()
     limit = max(1, math.ceil(math.log2(n + 1)) + 1)
@@ -77,9 +72,9 @@ def roots(products: DataFrame) -> DataFrame:
     while rounds < limit and jump.limit(1).count() > 0:
         hop_low = (jump.join(low.select(F.col("id").alias("hop"), F.col("low").alias("hl")), "hop")
                    .select("id", "hl"))
-        low = _persist(low.join(hop_low, "id", "left")
+        low = cut_lineage(low.join(hop_low, "id", "left")
                        .select("id", F.least("low", F.coalesce("hl", "low")).alias("low")))
-        jump = _persist(jump.join(jump.select(F.col("id").alias("hop"), F.col("hop").alias("h2")), "hop")
+        jump = cut_lineage(jump.join(jump.select(F.col("id").alias("hop"), F.col("hop").alias("h2")), "hop")
                         .select("id", F.col("h2").alias("hop")))
         rounds += 1
     in_family = (edges.select("id").unionByName(edges.select(F.col("parent").alias("id")))

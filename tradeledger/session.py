@@ -48,3 +48,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
                            "checkpoint folder")
     spark.sparkContext.setCheckpointDir(conf)
     return spark.sparkContext.getCheckpointDir() or conf
+
+
+def cut_lineage(df):
+    """Materialises ``df`` in the shared checkpoint folder and returns the checkpointed
+    DataFrame, whose plan no longer depends on how it was computed.
+
+    The rows are cached while the checkpoint is written so they are computed once, then
+    the cache is released: the checkpoint files, not executor memory, survive the loss
+    of an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
