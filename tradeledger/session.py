@@ -34,20 +34,32 @@ def build_session(app_name: str = "tradeledger", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there.  It must be set by the deployment; jobs
-    never fall back to a machine-local folder.
+    Iterative jobs cut their lineage there.  On a cluster it must be set by the
+    deployment.  Only a local-mode session without the setting gets a folder of its own,
+    since there the driver and executors share one machine.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if d:
         return d
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared "
-                           "checkpoint folder")
-    spark.sparkContext.setCheckpointDir(conf)
-    return spark.sparkContext.getCheckpointDir() or conf
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared "
+                               "checkpoint folder")
+        import tempfile
+        conf = tempfile.mkdtemp(prefix="tradeledger-checkpoints-")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir() or conf
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder for a job's own outputs."""
+    import os
+    import uuid
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def cut_lineage(df):
