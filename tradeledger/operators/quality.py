@@ -36,29 +36,41 @@ def dangling_references(snap: Snapshot) -> DataFrame:
     """Per reference: rows with a NULL value, rows pointing to a missing row, and the
     number of distinct missing values.
 
-    Each reference is checked by a left join against the target's keys after reducing
-    the source to one row per distinct value with its row count, so a hot value is
-    counted in one aggregate row rather than joined row by row.
+    Each source table is scanned once: its reference columns are unpivoted into
+    ``(source, target, value)`` rows and reduced to one row per distinct value with its
+    row count (partial aggregation keeps a hot value cheap).  One join against the
+    union of all target keys then marks the dangling values.
     """
-    parts = []
+    by_table: dict[str, list[tuple[str, str]]] = {}
     for table, col, target in REFERENCES:
-        src = snap.clean(table)
-        per_value = src.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        keys = snap[target].select(F.col("id").alias("v")).withColumn("_hit", F.lit(True))
-        j = per_value.join(keys, "v", "left")
-        dangling = F.col("v").isNotNull() & F.col("_hit").isNull()
-        parts.append(j.agg(
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-            .alias("null_rows"),
-            F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).cast("bigint")
-            .alias("dangling_rows"),
-            F.count_if(dangling).cast("bigint").alias("dangling_values"))
-            .select(F.lit(f"{table}.{col}").alias("source"), F.lit(f"{target}.id").alias("target"),
-                    "null_rows", "dangling_rows", "dangling_values"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        by_table.setdefault(table, []).append((col, target))
+    values = None
+    for table, cols in by_table.items():
+        pairs = F.array(*[F.struct(F.lit(f"{table}.{c}").alias("source"),
+                                   F.lit(f"{t}.id").alias("target"),
+                                   F.col(c).cast("bigint").alias("v")) for c, t in cols])
+        part = snap.clean(table).select(F.inline(pairs))
+        values = part if values is None else values.unionByName(part)
+    per_value = values.groupBy("source", "target", "v").agg(F.count(F.lit(1)).alias("n"))
+    keys = None
+    for target in sorted({t for _, _, t in REFERENCES}):
+        k = snap[target].select(F.lit(f"{target}.id").alias("target"), F.col("id").alias("v"))
+        keys = k if keys is None else keys.unionByName(k)
+    keys = keys.withColumn("_hit", F.lit(True))
+    j = per_value.join(keys, ["target", "v"], "left")
+    dangling = F.col("v").isNotNull() & F.col("_hit").isNull()
+    counted = j.groupBy("source", "target").agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("null_rows"),
+        F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).cast("bigint").alias("dangling_rows"),
+        F.count_if(dangling).cast("bigint").alias("dangling_values"))
+    # Every reference is reported, even one whose source table is empty.
+    listed = snap.spark.createDataFrame([(f"{t}.{c}", f"{g}.id") for t, c, g in REFERENCES],
+                                        "source string, target string")
+    return (listed.join(counted, ["source", "target"], "left")
+            .select("source", "target",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("null_rows", "dangling_rows", "dangling_values")]))
 
 
 def duplicate_part_numbers(snap: Snapshot) -> DataFrame:
