@@ -82,7 +82,7 @@ def payment_register(snap: Snapshot, start: str, end: str) -> DataFrame:
     parts = []
     for side, table, party in (("customer", "payment_customer", "customer_id"),
                                ("supplier", "payment_supplier", "supplier_id")):
-        parts.append(snap.clean(table).where(period("date", start, end))
+        parts.append(snap.clean(table, period("date", start, end))
                      .select(F.lit(side).alias("side"), "id", "date",
                              F.col(party).alias("party_id"), "amount"))
     pays = parts[0].unionByName(parts[1])
@@ -113,8 +113,8 @@ def employee_sales(snap: Snapshot, employee_id: int, start: str, end: str) -> Da
 
 def product_sales(snap: Snapshot, product_id: int, start: str, end: str) -> DataFrame:
     """A product's lines on active sales, by the line's own date in ``[start, end)``."""
-    ln = snap.clean("order_customer").where((F.col("product_id") == F.lit(product_id))
-                                            & period("date", start, end))
+    ln = snap.clean("order_customer", (F.col("product_id") == F.lit(product_id))
+                    & period("date", start, end))
     live = active_sales(snap).select(F.col("id").alias("sale_id"))
     ln = ln.join(live, "sale_id", "left_semi")
     return (ln.join(client_names(snap, "customer_id", "customer"), "customer_id", "left")

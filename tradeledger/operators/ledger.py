@@ -62,15 +62,19 @@ def invoices(snap: Snapshot, side: str | Side) -> DataFrame:
     return active_sales(snap) if s is CUSTOMER else snap["purchase"]
 
 
-def ledger(snap: Snapshot, side: str | Side, *, numbers: bool = False) -> DataFrame:
+def ledger(snap: Snapshot, side: str | Side, *, numbers: bool = False,
+           where: Column | None = None) -> DataFrame:
     """Ledger entries ``(party_id, id, type, date, total_price, paid)``.
 
     Payments are de-duplicated (copies share their id).  With ``numbers`` the customer
     ledger also carries ``official_id``, ``unofficial_id`` and ``sale_type`` (payments
-    get 0, 0 and false).
+    get 0, 0 and false).  ``where`` (on ``date``) restricts both sources before payments
+    are de-duplicated, so a period filter reaches both Parquet scans.
     """
     s = side_of(side)
     inv = invoices(snap, s)
+    if where is not None:
+        inv = inv.where(where)
     paid = F.coalesce(F.col("paid"), zero_money()) if s is CUSTOMER else F.col("paid")
     inv_cols = [F.col(s.party).alias("party_id"), F.col("id"), F.lit(s.invoice_type).alias("type"),
                 F.col("date"), F.col("total_price"), paid.alias("paid")]
@@ -81,7 +85,7 @@ def ledger(snap: Snapshot, side: str | Side, *, numbers: bool = False) -> DataFr
         pay_cols += [F.lit(0).cast("bigint").alias("official_id"),
                      F.lit(0).cast("bigint").alias("unofficial_id"),
                      F.lit(False).alias("sale_type")]
-    return inv.select(*inv_cols).unionByName(snap.clean(s.payment).select(*pay_cols))
+    return inv.select(*inv_cols).unionByName(snap.clean(s.payment, where).select(*pay_cols))
 
 
 def _net() -> Column:
@@ -153,7 +157,7 @@ def balances(snap: Snapshot, side: str | Side) -> DataFrame:
 def opening_balances(snap: Snapshot, side: str | Side, cutoff: str) -> DataFrame:
     """Per party of the side: totals paid and invoiced strictly before ``cutoff``."""
     s = side_of(side)
-    before = ledger(snap, s).where(F.col("date") < ts(cutoff))
+    before = ledger(snap, s, where=F.col("date") < ts(cutoff))
     totals = before.groupBy("party_id").agg(F.sum("paid").alias("p"), F.sum("total_price").alias("t"))
     return (parties(snap, s).select("id")
             .join(totals.withColumnRenamed("party_id", "id"), "id", "left")
@@ -165,7 +169,7 @@ def period_reconciliation(snap: Snapshot, side: str | Side, start: str, end: str
     """Per party: due brought forward, invoiced and paid within ``[start, end)`` and due
     carried forward.  One pass over the ledger with conditional sums."""
     s = side_of(side)
-    e = ledger(snap, s).where(F.col("date") < ts(end))
+    e = ledger(snap, s, where=F.col("date") < ts(end))
     before = F.col("date") < ts(start)
     z = F.lit(0)
     totals = e.groupBy("party_id").agg(
@@ -189,7 +193,7 @@ def activity(snap: Snapshot, side: str | Side, start: str, end: str) -> DataFram
     0, 0, false).  Ids of invoices and payments may coincide: ``type`` separates them.
     """
     s = side_of(side)
-    e = ledger(snap, s, numbers=s is CUSTOMER).where(period("date", start, end))
+    e = ledger(snap, s, numbers=s is CUSTOMER, where=period("date", start, end))
     e = e.withColumn("total_price", F.when(F.col("type") != "payment", F.col("total_price")))
     cols = [F.col("party_id").alias(s.party), "type", "id", "date", "paid", "total_price"]
     if s is CUSTOMER:
@@ -226,12 +230,16 @@ def statement(snap: Snapshot, side: str | Side, start: str, end: str) -> DataFra
     if s is CUSTOMER:
         hdr_cols += ["official_id", "unofficial_id", "sale_type"]
     hdr = hdr.select(*hdr_cols)
-    lines = snap.clean(s.lines).select(F.col("id").alias("line_id"), s.header_fk, "quantity",
-                                       "price_per_item", "product_id",
-                                       *(["description"] if s is CUSTOMER else []))
+    # Lines are joined to the period's headers first and de-duplicated afterwards
+    # (copies are identical), so only the period's lines are shuffled.
+    lines = snap[s.lines].select(F.col("id").alias("line_id"), s.header_fk, "quantity",
+                                 "price_per_item", "product_id",
+                                 *(["description"] if s is CUSTOMER else []))
     products = snap["product"].select(F.col("id").alias("product_id"),
                                       F.col("description").alias("product_description"))
     joined = lines.join(hdr, s.header_fk).join(products, "product_id")
+    if s.lines == "order_customer":
+        joined = joined.dropDuplicates(["line_id"])
     desc = F.col("description") if s is CUSTOMER else F.col("product_description")
     line_rows = joined.select(
         F.col(s.party), F.lit(s.invoice_type).alias("type"), F.col(s.header_fk).alias("id"),
@@ -239,7 +247,7 @@ def statement(snap: Snapshot, side: str | Side, start: str, end: str) -> DataFra
         money(F.col("quantity") * F.col("price_per_item")).alias("total"), "product_id",
         desc.alias("description"),
         *(["official_id", "unofficial_id", "sale_type"] if s is CUSTOMER else []))
-    pays = snap.clean(s.payment).where(period("date", start, end))
+    pays = snap.clean(s.payment, period("date", start, end))
     pay_rows = pays.select(
         F.col(s.party), F.lit("payment").alias("type"), "id",
         F.lit(None).cast("bigint").alias("line_id"), "date", F.col("amount").alias("paid"),

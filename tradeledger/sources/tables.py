@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -165,7 +165,15 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def clean(self, name: str) -> DataFrame:
+    def clean(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table without exact repeats, optionally restricted by ``where``.
+
+        The restriction is applied before de-duplication (copies are identical, so this
+        is equivalent) so that it reaches the Parquet scan as a pushed filter and only
+        the matching rows are shuffled.
+        """
+        if where is not None:
+            return distinct_rows(self[name].where(where), name)
         if name not in self._clean:
             self._clean[name] = distinct_rows(self[name], name)
         return self._clean[name]
