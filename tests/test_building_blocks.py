@@ -16,6 +16,7 @@ from tradeledger.operators.paging import page_count, sort_page
 
 
 def test_text_cleaning_and_matching(spark):
+    # Names below are made up for the test.
     rows = [(1, "Société Générale"), (2, " SOCIETE\t"), (3, None), (4, "  \t"), (5, ""),
             (6, "50%_off")]
     df = spark.createDataFrame(rows, "id int, name string")
