@@ -1,4 +1,4 @@
-"""Connected groups of linked rows."""
+"""Connected groups of linked rows, and looking up the rows that take part."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tradeledger.session import checkpoint_dir
 
+# Ids to look up are flagged by hash in a bitmap of half a megabyte, whatever their number.
+FLAG_BITS = 22
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """For every id in ``links`` (a, b), the smallest id that links reach from it.
@@ -35,3 +38,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
         state = now
     return edges.select(F.col("u").alias("id"), F.col("v").alias("group")).unionByName(
         edges.select(F.col("v").alias("id"), F.col("v").alias("group")).distinct())
+
+
+def flagged(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``column`` may be among ``ids`` (id).
+
+    It spares the exact join that follows from shuffling rows that cannot match.
+    """
+    slot = lambda c: F.xxhash64(c).bitwiseAND(F.lit((1 << FLAG_BITS) - 1))
+    flags = ids.groupBy(F.bitmap_bucket_number(slot("id")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("id"))).alias("flags"))
+    at = F.bitmap_bit_position(slot(column))
+    byte = F.conv(F.hex(F.substring("flags", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(flags), F.bitmap_bucket_number(slot(column)) == F.col("bucket")).where(
+        F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "flags")

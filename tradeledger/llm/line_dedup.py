@@ -1,8 +1,9 @@
 """Removing lines that repeat, exactly or nearly, within and across documents.
 
-Lines are compared in lower case with their words alone.  A 63-bit SimHash of the words is cut
-into four blocks; lines with two equal blocks, which any two with up to two different bits have,
-are verified by their edit similarity.  Links join lines into groups, and of each group only the
+Lines are compared in lower case without blanks around them.  A 63-bit SimHash of their longer
+words is cut into five blocks; lines with two equal blocks, which any two with up to three different
+bits have, are verified by their edit similarity.  Short words stand in every line and would make
+unalike ones meet; a line that has no longer word is compared exactly only.  Links join lines into groups, and of each group only the
 occurrence in the smallest document id, there the first, stays.  Lines of fewer than
 ``LEAST_WORDS`` words are left alone, since short lines repeat without being copies.
 """
@@ -14,26 +15,23 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.groups import connected_groups
+from tradeledger.llm.groups import connected_groups, flagged
 from tradeledger.session import checkpoint_dir
 
 LEAST_WORDS = 5
 ALIKE = 0.8
-# Signatures further apart than this are not worth comparing letter by letter.
-FAR = 16
+LONG_WORD = 4  # letters
 
 # Bit counts of a SimHash are summed three to a number, in fields of 21 bits.
 FIELD = 21
 ONES = 1 | 1 << FIELD | 1 << 2 * FIELD
-BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 15))
-# Ids to look up are flagged by hash in a bitmap of half a megabyte, whatever their number.
-FLAG_BITS = 22
+BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, line_no, words, line) of all lines with enough words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    plain = F.trim(F.regexp_replace(F.lower("raw"), r"[^\p{L}\p{N}]++", " "))
+    plain = F.trim(F.lower("raw"))
     n_words = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
     return lines.select("doc_id", "line_no", plain.alias("plain")).where(
         F.length("plain") > 0).withColumn("n_words", n_words.cast("long")).where(
@@ -43,36 +41,27 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 def sim_hashes(lines: DataFrame) -> DataFrame:
     """Rows (doc_id, line_no, line, sim): what most words of a line have at each hash bit."""
     words = lines.select("doc_id", "line_no", "line", F.explode(F.split("plain", " ")).alias("word"))
-    words = words.select("doc_id", "line_no", "line", F.xxhash64("word").alias("h"))
+    # A line without longer words keeps a row, of no word.
+    long = F.length("word") >= LONG_WORD
+    words = words.select("doc_id", "line_no", "line", F.when(long, F.xxhash64("word")).alias("h"))
     sums = words.groupBy("doc_id", "line_no", "line").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("h").alias("n"),
         *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(ONES))).alias(f"s{i}") for i in range(FIELD)))
     sim = F.lit(0).cast("long")
     for i in range(FIELD):
         for j in range(3):
             ones = F.shiftrightunsigned(f"s{i}", j * FIELD).bitwiseAND(F.lit((1 << FIELD) - 1))
             sim = sim.bitwiseOR(F.when(ones * 2 > F.col("n"), F.lit(1 << (i + j * FIELD))).otherwise(F.lit(0)))
-    return sums.select("doc_id", "line_no", "line", sim.alias("sim"))
+    return sums.select("doc_id", "line_no", "line", F.when(F.col("n") > 0, sim).alias("sim"))
 
 
 def block_keys(sim: Column) -> Column:
     """One key for each pair of blocks."""
     part = [F.shiftrightunsigned(sim, at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in BLOCKS]
-    return F.array(*(F.shiftleft(part[i], 20).bitwiseOR(part[j]) * 8 + n
+    return F.array(*(F.shiftleft(part[i], 20).bitwiseOR(part[j]) * 16 + n
                      for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))))
 
 
-def flagged(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``column`` may be among ``ids`` (id), before an exact join."""
-    slot = lambda c: F.xxhash64(c).bitwiseAND(F.lit((1 << FLAG_BITS) - 1))
-    flags = ids.groupBy(F.bitmap_bucket_number(slot("id")).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot("id"))).alias("flags"))
-    at = F.bitmap_bit_position(slot(column))
-    byte = F.conv(F.hex(F.substring("flags", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return rows.join(F.broadcast(flags), F.bitmap_bucket_number(slot(column)) == F.col("bucket")).where(
-        F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "flags")
-
-
 def near_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between different lines that are alike.
 
@@ -80,18 +69,16 @@ def near_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     one key each is compared to the least and to the greatest, so that a large group costs no
     more comparisons than it has lines.
     """
-    keyed = lines.select("line", "sim", F.explode(block_keys(F.col("sim"))).alias("key"))
-    ends = keyed.groupBy("key").agg(F.min(F.struct("line", "sim")).alias("lo"), F.max(F.struct("line", "sim")).alias("hi"),
-                                    F.count(F.lit(1)).alias("n")).where("n > 1")
-    pair = lambda a, b: [F.least(a["line"], b["line"]).alias("a"), F.greatest(a["line"], b["line"]).alias("b"),
-                         F.bit_count(a["sim"].bitwiseXOR(b["sim"])).alias("bits")]
-    two = ends.select(*pair(F.col("lo"), F.col("hi")))
-    inner = keyed.join(ends.where("n > 2"), "key").withColumn("own", F.struct("line", "sim"))
-    pairs = (two.unionByName(inner.select(*pair(F.col("own"), F.col("lo"))))
-             .unionByName(inner.select(*pair(F.col("own"), F.col("hi"))))
-             .where((F.col("a") != F.col("b")) & (F.col("bits") <= FAR)).select("a", "b").distinct().checkpoint())
+    keyed = lines.where("sim is not null").select("line", F.explode(block_keys(F.col("sim"))).alias("key"))
+    ends = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi"),
+                                    F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    many = ends.where("n > 2")
+    inner = flagged(keyed, "key", many.select(F.col("key").alias("id"))).join(many, "key")
+    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    pairs = (ends.select(*pair("lo", "hi")).unionByName(inner.select(*pair("line", "lo")))
+             .unionByName(inner.select(*pair("line", "hi"))).where("a <> b").distinct().checkpoint())
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = flagged(texts, "line", ids).dropDuplicates(["line"])
+    wanted = flagged(texts, "line", ids).dropDuplicates(["line"]).checkpoint()
     both = (pairs.join(wanted.select(F.col("line").alias("a"), F.col("plain").alias("x")), "a")
             .join(wanted.select(F.col("line").alias("b"), F.col("plain").alias("y")), "b"))
     longer = F.greatest(F.length("x"), F.length("y"))

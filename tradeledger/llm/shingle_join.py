@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.groups import connected_groups
+from tradeledger.llm.groups import connected_groups, flagged
 from tradeledger.llm.words import NOT_SPACE, mix, run_hashes, slices, word_hashes
 from tradeledger.session import checkpoint_dir
 
@@ -214,8 +214,15 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def alike_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents that may be among ``ids`` (id), one row for each."""
+    return flagged(docs, "doc_id", ids).dropDuplicates(["doc_id"])
+
+
+def alike_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Of pairs (a, b, doc_a, doc_b) the links (a, b), by comparing the whole sets."""
+    pairs = pairs.checkpoint()
+    texts = texts_of(docs, pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("id")).distinct())
     left = texts.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b"))
     return (pairs.join(left, "doc_a").join(right, "doc_b").select("a", "b", "text_a", "text_b")
@@ -259,7 +266,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield links()
 
 
-def alike_in_long_lists(lists: DataFrame, texts: DataFrame) -> DataFrame:
+def alike_in_long_lists(lists: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) between sets of one list that are in different groups.
 
     A list is dealt into blocks of about ``LONG`` sets, and a task compares two blocks, so that
@@ -270,6 +277,7 @@ def alike_in_long_lists(lists: DataFrame, texts: DataFrame) -> DataFrame:
     units = (lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("set", "group", "doc_id", F.xxhash64("entry", F.least("own", "other"),
                                                           F.greatest("own", "other")).alias("unit")))
+    texts = texts_of(docs, lists.select(F.col("doc_id").alias("id")).distinct())
     return (units.join(texts, "doc_id").select("unit", "set", "group", "text")
             .repartition("unit").sortWithinPartitions("unit").mapInArrow(_compare_blocks, "a long, b long"))
 
@@ -325,24 +333,21 @@ def alike_documents(docs: DataFrame) -> DataFrame:
     entries = docs.mapInArrow(lambda b: _entries(b, counts.value, boundary), ENTRY_SQL)
     lists = (entries.repartition("entry").sortWithinPartitions("entry", "set")
              .mapInArrow(_shared, ENTRY_SQL).checkpoint())
-    texts = docs.join(lists.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(
-        ["doc_id"]).checkpoint()
-
     # First all sets of a list are compared to its least one, which the lists of a group of near
     # copies mostly have in common; then, in lists that still hold several groups, to one that
     # the list picks by itself; and last all sets of a list that are still in different groups.
-    links = alike_pairs(_fit(_to_one(lists, F.col("set"))), texts).checkpoint()
+    links = alike_pairs(_fit(_to_one(lists, F.col("set"))), docs).checkpoint()
     groups = connected_groups(links)
     mixed = _several_groups(lists, groups)
     links = links.unionByName(alike_pairs(_fit(_to_one(
-        mixed, F.xxhash64("entry", "set")).where("group_a <> group_b")), texts)).checkpoint()
+        mixed, F.xxhash64("entry", "set")).where("group_a <> group_b")), docs)).checkpoint()
     groups = connected_groups(links)
     mixed = _several_groups(lists, groups)
     short, long = mixed.where(F.col("length") <= LONG), mixed.where(F.col("length") > LONG)
     apart = short.select("entry", *_member("a")).join(
         short.select("entry", *_member("b")), "entry").where("a < b and group_a <> group_b")
-    groups = connected_groups(links.unionByName(alike_pairs(_fit(apart), texts)).unionByName(
-        alike_in_long_lists(long, texts)))
+    groups = connected_groups(links.unionByName(alike_pairs(_fit(apart), docs)).unionByName(
+        alike_in_long_lists(long, docs)))
 
     classes = profile.where("block is null").select("doc_id", "n", "set")
     named = classes.join(groups, F.col("set") == F.col("id"), "left").select(
