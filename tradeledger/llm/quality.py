@@ -149,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAIN_ROWS) -> Trees:
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
             .mapInArrow(describe, "label double, row array<double>").collect())
     rows.sort()
-    return fit(np.array([r.row for r in rows]).reshape(len(rows), -1), np.array([r.label for r in rows]))
+    return fit(np.array([r.row for r in rows]).reshape(len(rows), STATISTICS), np.array([r.label for r in rows]))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
