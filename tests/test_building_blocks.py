@@ -29,17 +29,15 @@ def test_text_cleaning_and_matching(spark):
     assert got[2][3] == "SOCIETE"
 
 
-@pytest.mark.parametrize("single", [True, False])
-def test_consecutive_numbers_bucketed_equals_row_number(spark, monkeypatch, single):
-    if not single:
-        monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 10)
-        monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 7)
+@pytest.mark.parametrize("lead", ["varied", "constant", "outlier"])
+def test_consecutive_numbers_have_no_gaps(spark, lead):
     rnd = random.Random(7)
-    ids = rnd.sample(range(1, 10_000), 300)
-    rows = [(i, i % 2 == 0) for i in ids]
-    df = spark.createDataFrame(rows, "id long, g boolean")
-    out = numbering.consecutive_numbers(df, ["id"], "n", start=5, group_by=["g"]).collect()
-    for g in (True, False):
+    ids = rnd.sample(range(1, 10_000), 300) + ([2 ** 60] if lead == "outlier" else [])
+    rows = [(1 if lead == "constant" else i, i, None if i % 3 == 0 else i % 3 == 1) for i in ids]
+    df = spark.createDataFrame(rows, "day long, id long, g boolean").repartition(5)
+    out = numbering.consecutive_numbers(df, ["day", "id"], "n", start=5, group_by=["g"]).collect()
+    assert len(out) == len(ids)
+    for g in (True, False, None):
         mine = sorted((r["id"], r["n"]) for r in out if r["g"] == g)
         assert [n for _, n in mine] == list(range(5, 5 + len(mine)))
 

@@ -1,11 +1,8 @@
-"""Gap-free consecutive numbering without funnelling large inputs through one partition.
+"""Gap-free consecutive numbering without funnelling the input through one partition.
 
-``row_number()`` over a window without ``partitionBy`` moves every row to a single task.
-That is only acceptable for an input of proven small size, so the row count is read
-first (one tiny aggregate).  Larger inputs are cut into buckets by ranges of the leading
-order column; each bucket is numbered independently and shifted by the number of rows in
-the buckets before it.  The bucket table has one row per bucket and group, so
-broadcasting it is bounded by the bucket count, not by the data.
+``row_number()`` over a window without ``partitionBy`` moves every row to a single task.  Here
+the rows are dealt into ranges of their whole order key instead, each range is numbered by
+itself, and its numbers are shifted by the rows in the ranges before it.
 """
 
 from __future__ import annotations
@@ -15,10 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inputs up to this many rows are numbered in one window partition.
-SINGLE_TASK_ROWS = 1_000_000
-# Target rows per bucket for larger inputs.
-ROWS_PER_BUCKET = 1_000_000
+from tradeledger.session import cut_lineage
 
 
 def consecutive_numbers(df: DataFrame, order_by: Sequence[str], out: str = "number", *,
@@ -28,40 +22,22 @@ def consecutive_numbers(df: DataFrame, order_by: Sequence[str], out: str = "numb
     With ``group_by`` each group has its own series.  ``start`` may be a constant or a
     column holding each group's first number.  ``order_by`` must be a total order within
     a group (include a unique column) for the numbering to be deterministic; NULL order
-    keys sort first.  The leading order column must be numeric or a timestamp.
+    keys sort first.
     """
-    order_by = list(order_by)
     group_by = list(group_by)
     order = [F.col(c).asc_nulls_first() for c in order_by]
     first = start if isinstance(start, Column) else (F.col(start) if isinstance(start, str)
                                                        else F.lit(start))
-    lead = F.col(order_by[0])
-    lead_num = lead.cast("timestamp").cast("double") if _is_time(df, order_by[0]) else lead.cast("double")
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(lead_num).alias("lo"),
-                   F.max(lead_num).alias("hi")).collect()[0]
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if n <= SINGLE_TASK_ROWS or lo is None or hi is None or lo == hi:
-        if n > SINGLE_TASK_ROWS and not group_by:
-            raise ValueError("cannot split a large input whose leading order key is constant")
-        w = Window.partitionBy(*group_by).orderBy(*order)
-        return df.withColumn(out, (first + F.row_number().over(w) - 1).cast("bigint"))
-    buckets = max(2, -(-n // ROWS_PER_BUCKET))
-    width = (hi - lo) / buckets
-    bucket = F.when(lead_num.isNull(), F.lit(-1)).otherwise(
-        F.least(F.floor((lead_num - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int"))
-    bucketed = df.withColumn("_bucket", bucket)
-    counts = bucketed.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .drop("_n"))
-    within = Window.partitionBy(*group_by, "_bucket").orderBy(*order)
-    return (bucketed.join(F.broadcast(offsets), [*group_by, "_bucket"])
-            .withColumn(out, (first + F.col("_offset") + F.row_number().over(within) - 1)
-                        .cast("bigint"))
-            .drop("_bucket", "_offset"))
-
-
-def _is_time(df: DataFrame, col: str) -> bool:
-    t = df.schema[col].dataType.simpleString()
-    return t.startswith("timestamp") or t == "date"
+    # The checkpoint fixes the range of each row, which sampling could choose anew.
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [F.col(c).alias(f"_key_{i}") for i, c in enumerate(group_by)]
+    offsets = (ranged.groupBy(*group_by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select(*keys, F.col("_range").alias("_of"), "_offset"))
+    same = F.col("_range") == F.col("_of")
+    for i, c in enumerate(group_by):
+        same &= F.col(c).eqNullSafe(F.col(f"_key_{i}"))
+    within = Window.partitionBy(*group_by, "_range").orderBy(*order)
+    number = (first + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint")
+    return ranged.join(offsets, same).withColumn(out, number).select(*dict.fromkeys([*df.columns, out]))
