@@ -126,6 +126,17 @@ def test_repeated_lines_stay_once(spark, empty):
     assert line_dedup.repeats_report(empty).count() == 0
 
 
+def test_long_lines_are_signed_by_all_their_words(spark):
+    long = prose(21, 1500)
+    words = long.split(" ")
+    near = " ".join(words[:700] + ["changed"] + words[701:])
+    frame = spark.createDataFrame([(1, long), (2, near), (3, long), (4, prose(22, 1500)), (5, "a b c d e f")],
+                                  "doc_id long, text string")
+    sims = {r.doc_id: r.sim for r in line_dedup.sim_hashes(line_dedup.numbered_lines(frame)).collect()}
+    assert sims[1] == sims[3] and (sims[1] ^ sims[2]).bit_count() <= 3 and sims[5] is None
+    assert {r.doc_id for r in line_dedup.repeated_lines(frame).collect()} == {2, 3}
+
+
 def test_quality_is_learned_from_labels(spark, empty):
     texts = [(i, prose(i, 60) if i % 2 else re.sub(" ", "### ", prose(i, 60))) for i in range(400)]
     frame = spark.createDataFrame(texts + [(1000, None)], "doc_id long, text string")

@@ -2,9 +2,10 @@
 
 Lines are compared in lower case without blanks around them.  A 63-bit SimHash of their longer
 words is cut into five blocks; lines with two equal blocks, which any two with up to three different
-bits have, are verified by their edit similarity.  Short words stand in every line and would make
-unalike ones meet; a line that has no longer word is compared exactly only.  Links join lines into groups, and of each group only the
-occurrence in the smallest document id, there the first, stays.  Lines of fewer than
+bits have, are candidates.  Those whose other bits differ no more than near copies' do are verified
+by their edit similarity.  Short words stand in every line and would make unalike ones meet; a line
+that has no longer word is compared exactly only.  Links join lines into groups, and of each group
+only the occurrence in the smallest document id, there the first, stays.  Lines of fewer than
 ``LEAST_WORDS`` words are left alone, since short lines repeat without being copies.
 """
 
@@ -21,38 +22,63 @@ from tradeledger.session import checkpoint_dir
 LEAST_WORDS = 5
 ALIKE = 0.8
 LONG_WORD = 4  # letters
-
-# Bit counts of a SimHash are summed three to a number, in fields of 21 bits.
-FIELD = 21
-ONES = 1 | 1 << FIELD | 1 << 2 * FIELD
+# Candidates share 25 bits.  Of the other 38, unalike lines differ in about half.
+MOST_BITS = 14
+
+# Bit counts of a SimHash are summed seven to a number, in fields of 9 bits, which hold the
+# counts of one part of a line.
+FIELD = 9
+FIELDS = 7
+ONES = sum(1 << FIELD * j for j in range(FIELDS))
+PART_BITS = 8
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
 
 
+def plain_line(raw: Column) -> Column:
+    return F.trim(F.lower(raw))
+
+
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, line_no, words, line) of all lines with enough words."""
+    """Rows (doc_id, line_no, plain, line) of all lines with enough words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    plain = F.trim(F.lower("raw"))
-    n_words = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
-    return lines.select("doc_id", "line_no", plain.alias("plain")).where(
-        F.length("plain") > 0).withColumn("n_words", n_words.cast("long")).where(
-        F.col("n_words") >= LEAST_WORDS).withColumn("line", F.xxhash64("plain"))
+    enough = F.length(F.substring_index("plain", " ", LEAST_WORDS - 1)) < F.length("plain")
+    return lines.select("doc_id", "line_no", plain_line(F.col("raw")).alias("plain")).where(enough).withColumn(
+        "line", F.xxhash64("plain"))
+
+
+def _majority(n: Column, ones: list[Column]) -> Column:
+    """A number with the bits that more than half of ``n`` words have; NULL without words."""
+    sim = F.lit(0).cast("long")
+    for bit, count in enumerate(ones):
+        sim = sim.bitwiseOR(F.when(count * 2 > n, F.lit(1 << bit)).otherwise(F.lit(0)))
+    return F.when(n > 0, sim)
 
 
 def sim_hashes(lines: DataFrame) -> DataFrame:
-    """Rows (doc_id, line_no, line, sim): what most words of a line have at each hash bit."""
-    words = lines.select("doc_id", "line_no", "line", F.explode(F.split("plain", " ")).alias("word"))
+    """Rows (doc_id, line_no, line, sim): what most words of a line have at each hash bit.
+
+    Words are counted in parts of a line, and the few lines of several parts are summed up again.
+    """
+    key = ["doc_id", "line_no", "line"]
+    words = (lines.select(*key, F.split("plain", " ").alias("words"))
+             .select(*key, F.shiftright(F.size("words") - 1, PART_BITS).alias("last"),
+                     F.posexplode("words").alias("at", "word")))
     # A line without longer words keeps a row, of no word.
-    long = F.length("word") >= LONG_WORD
-    words = words.select("doc_id", "line_no", "line", F.when(long, F.xxhash64("word")).alias("h"))
-    sums = words.groupBy("doc_id", "line_no", "line").agg(
-        F.count("h").alias("n"),
-        *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(ONES))).alias(f"s{i}") for i in range(FIELD)))
-    sim = F.lit(0).cast("long")
-    for i in range(FIELD):
-        for j in range(3):
-            ones = F.shiftrightunsigned(f"s{i}", j * FIELD).bitwiseAND(F.lit((1 << FIELD) - 1))
-            sim = sim.bitwiseOR(F.when(ones * 2 > F.col("n"), F.lit(1 << (i + j * FIELD))).otherwise(F.lit(0)))
-    return sums.select("doc_id", "line_no", "line", F.when(F.col("n") > 0, sim).alias("sim"))
+    words = words.select(*key, "last", F.shiftright("at", PART_BITS).alias("part"),
+                         F.when(F.length("word") >= LONG_WORD, F.xxhash64("word")).alias("h"))
+    parts = words.groupBy(*key, "last", "part").agg(F.count("h").alias("n"), *(
+        F.coalesce(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(ONES))), F.lit(0)).alias(f"s{i}")
+        for i in range(FIELD)))
+    bits = [(i, j) for j in range(FIELDS) for i in range(FIELD)]
+    field = lambda of, j: F.shiftrightunsigned(of, j * FIELD).bitwiseAND(F.lit((1 << FIELD) - 1))
+    parts = parts.select(*key, F.when(F.col("last") == 0, _majority(
+        F.col("n"), [field(F.col(f"s{i}"), j) for i, j in bits])).alias("sim"),
+        F.when(F.col("last") > 0, F.array("n", *(f"s{i}" for i in range(FIELD)))).alias("sums")).checkpoint()
+    sums = parts.where("sums is not null").groupBy(*key).agg(
+        F.sum(F.col("sums")[0]).alias("n"),
+        *(F.sum(field(F.col("sums")[i + 1], j)).alias(f"b{i}_{j}") for i, j in bits))
+    return parts.where("sums is null").select(*key, "sim").unionByName(
+        sums.select(*key, _majority(F.col("n"), [F.col(f"b{i}_{j}") for i, j in bits]).alias("sim")))
 
 
 def block_keys(sim: Column) -> Column:
@@ -62,29 +88,63 @@ def block_keys(sim: Column) -> Column:
                      for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))))
 
 
-def near_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between different lines that are alike.
+def _near(x: str, y: str) -> Column:
+    return F.bit_count(F.col(f"{x}.sim").bitwiseXOR(F.col(f"{y}.sim"))) <= MOST_BITS
 
-    ``lines`` has line and sim, one row each; ``texts`` has line and plain.  Of the lines under
-    one key each is compared to the least and to the greatest, so that a large group costs no
-    more comparisons than it has lines.
-    """
-    keyed = lines.where("sim is not null").select("line", F.explode(block_keys(F.col("sim"))).alias("key"))
-    ends = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi"),
-                                    F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    many = ends.where("n > 2")
-    inner = flagged(keyed, "key", many.select(F.col("key").alias("id"))).join(many, "key")
-    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    pairs = (ends.select(*pair("lo", "hi")).unionByName(inner.select(*pair("line", "lo")))
-             .unionByName(inner.select(*pair("line", "hi"))).where("a <> b").distinct().checkpoint())
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = flagged(texts, "line", ids).dropDuplicates(["line"]).checkpoint()
-    both = (pairs.join(wanted.select(F.col("line").alias("a"), F.col("plain").alias("x")), "a")
-            .join(wanted.select(F.col("line").alias("b"), F.col("plain").alias("y")), "b"))
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different lines whose SimHashes are near, from structs x and y of line and sim."""
+    return pairs.where((F.col("x.line") != F.col("y.line")) & _near("x", "y")).select(
+        F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` with enough edit similarity.  Only documents that hold such a line are read."""
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    at = flagged(classes, "line", ids).join(ids, F.col("line") == F.col("id"), "left_semi").select(
+        "line", "first.doc_id", "first.line_no").checkpoint()
+    holding = flagged(docs, "doc_id", at.select(F.col("doc_id").alias("id")).distinct())
+    raw = F.get(F.split("text", "\n"), F.col("line_no"))
+    texts = (holding.join(at, "doc_id").select("line", plain_line(raw).alias("plain"))
+             .where(F.xxhash64("plain") == F.col("line")).dropDuplicates(["line"]).checkpoint())
+    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("plain").alias("x")), "a")
+            .join(texts.select(F.col("line").alias("b"), F.col("plain").alias("y")), "b"))
     longer = F.greatest(F.length("x"), F.length("y"))
     most = F.floor(longer * (1 - ALIKE) + 1e-9).cast("int")
-    return both.where((F.abs(F.length("x") - F.length("y")) <= most)
-                      & (F.call_function("levenshtein", F.col("x"), F.col("y"), most) >= 0)).select("a", "b")
+    within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), edits.cast("int")) >= 0
+    # The time grows with the edits allowed, and most near copies need few.
+    alike = F.when(within(most / 16), True).when(within(most / 4), True).otherwise(within(most))
+    return both.where(F.abs(F.length("x") - F.length("y")) <= most).where(alike).select("a", "b").checkpoint()
+
+
+def near_lines(classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join all lines which candidates with enough edit similarity connect.
+
+    ``classes`` has line, sim and first, the struct of doc_id and line_no where the line stands.
+    Of the lines under one key each is first compared to the least and to the greatest, which
+    joins a large group of near copies at once.  Then lines outside the least one's group are
+    compared to all that are in another group.
+    """
+    keyed = classes.where("sim is not null").select(
+        F.struct("line", "sim").alias("x"), F.explode(block_keys(F.col("sim"))).alias("key"))
+    ends = keyed.groupBy("key").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
+                                    F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    many = ends.where("n > 2").select("key", "lo", "hi")
+    members = flagged(keyed, "key", many.select(F.col("key").alias("id"))).join(many, "key").checkpoint()
+    links = _verified(_candidates(
+        ends.select(F.col("lo").alias("x"), F.col("hi").alias("y")).unionByName(
+            members.select("x", F.explode(F.array("lo", "hi")).alias("y")))), classes, docs)
+
+    groups = connected_groups(links)
+    placed = members.select("key", "x", F.col("lo.line").alias("least")).join(
+        groups, F.col("x.line") == F.col("id"), "left").select(
+        "key", "x", "least", F.coalesce("group", "x.line").alias("group"))
+    main = placed.where("x.line = least").select("key", F.col("group").alias("main"))
+    others = placed.join(main, "key").where("group <> main").select(
+        "key", F.col("x").alias("y"), F.col("group").alias("other"))
+    apart = placed.join(others, "key").where((F.col("group") != F.col("other")) & _near("x", "y"))
+    return links.unionByName(_verified(_candidates(apart), classes, docs))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -94,11 +154,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id are taken as one document: where they repeat a line at one place, it stays.
     """
     checkpoint_dir(docs.sparkSession)
-    lines = numbered_lines(docs.select("doc_id", "text"))
-    found = sim_hashes(lines).checkpoint()
+    docs = docs.select("doc_id", "text")
+    found = sim_hashes(numbered_lines(docs))
     classes = found.groupBy("line").agg(F.min("sim").alias("sim"), F.count(F.lit(1)).alias("n"),
-                                        F.min(F.struct("doc_id", "line_no")).alias("first"))
-    groups = connected_groups(near_lines(classes, lines.select("line", "plain")))
+                                        F.min(F.struct("doc_id", "line_no")).alias("first")).checkpoint()
+    groups = connected_groups(near_lines(classes, docs))
     placed = classes.join(groups, F.col("line") == F.col("id"), "left").where("n > 1 or id is not null").select(
         "line", "first", F.coalesce("group", "line").alias("group"))
     kept = placed.groupBy("group").agg(F.min("first").alias("kept"))
