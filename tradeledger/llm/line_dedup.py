@@ -104,10 +104,12 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     at = flagged(classes, "line", ids).join(ids, F.col("line") == F.col("id"), "left_semi").select(
         "line", "first.doc_id", "first.line_no").checkpoint()
-    holding = flagged(docs, "doc_id", at.select(F.col("doc_id").alias("id")).distinct())
-    raw = F.get(F.split("text", "\n"), F.col("line_no"))
-    texts = (holding.join(at, "doc_id").select("line", plain_line(raw).alias("plain"))
-             .where(F.xxhash64("plain") == F.col("line")).dropDuplicates(["line"]).checkpoint())
+    places = at.groupBy("doc_id").agg(F.collect_set("line_no").alias("places"))
+    holding = flagged(docs, "doc_id", places.select(F.col("doc_id").alias("id"))).join(places, "doc_id")
+    texts = (holding.select("places", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+             .where(F.array_contains("places", F.col("line_no")))
+             .select(plain_line(F.col("raw")).alias("plain")).withColumn("line", F.xxhash64("plain"))
+             .dropDuplicates(["line"]).checkpoint())
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("plain").alias("x")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("plain").alias("y")), "b"))
     longer = F.greatest(F.length("x"), F.length("y"))
