@@ -98,8 +98,18 @@ def _candidates(pairs: DataFrame) -> DataFrame:
         F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
 
 
+def _word_marks(plain: Column) -> Column:
+    """A line with one character in place of each word, taken from its hash."""
+    marks = F.transform(F.split(plain, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 15)) + (1 << 14)))
+    return F.decode(F.unhex(F.array_join(marks, "")), "UTF-16BE")
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` with enough edit similarity.  Only documents that hold such a line are read."""
+    """The ``pairs`` with enough edit similarity.  Only documents that hold such a line are read.
+
+    Words that differ cost no more edits than their letters and a blank.  Where that bound is
+    within what is allowed, as for most near copies, the letters need not be compared.
+    """
     pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     at = flagged(classes, "line", ids).join(ids, F.col("line") == F.col("id"), "left_semi").select(
@@ -109,15 +119,18 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     texts = (holding.select("places", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
              .where(F.array_contains("places", F.col("line_no")))
              .select(plain_line(F.col("raw")).alias("plain")).withColumn("line", F.xxhash64("plain"))
-             .dropDuplicates(["line"]).checkpoint())
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("plain").alias("x")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("plain").alias("y")), "b"))
-    longer = F.greatest(F.length("x"), F.length("y"))
-    most = F.floor(longer * (1 - ALIKE) + 1e-9).cast("int")
-    within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), edits.cast("int")) >= 0
+             .dropDuplicates(["line"])
+             .select("line", "plain", _word_marks(F.col("plain")).alias("marks"),
+                     F.array_max(F.transform(F.split("plain", " "), F.length)).alias("longest")).checkpoint())
+    side = lambda key, name: texts.select(F.col("line").alias(key), F.struct("plain", "marks", "longest").alias(name))
+    both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+    long = [F.length("x.plain"), F.length("y.plain")]
+    most = F.floor(F.greatest(*long) * (1 - ALIKE) + 1e-9).cast("int")
+    within = lambda of, edits: F.call_function("levenshtein", F.col(f"x.{of}"), F.col(f"y.{of}"), edits.cast("int")) >= 0
+    few_words = within("marks", F.floor(most / (F.greatest("x.longest", "y.longest") + 1)))
     # The time grows with the edits allowed, and most near copies need few.
-    alike = F.when(within(most / 16), True).when(within(most / 4), True).otherwise(within(most))
-    return both.where(F.abs(F.length("x") - F.length("y")) <= most).where(alike).select("a", "b").checkpoint()
+    alike = F.when(few_words, True).when(within("plain", most / 4), True).otherwise(within("plain", most))
+    return both.where(F.abs(long[0] - long[1]) <= most).where(alike).select("a", "b").checkpoint()
 
 
 def near_lines(classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -128,18 +141,16 @@ def near_lines(classes: DataFrame, docs: DataFrame) -> DataFrame:
     joins a large group of near copies at once.  Then lines outside the least one's group are
     compared to all that are in another group.
     """
-    keyed = classes.where("sim is not null").select(
-        F.struct("line", "sim").alias("x"), F.explode(block_keys(F.col("sim"))).alias("key"))
-    ends = keyed.groupBy("key").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
+    keyed = classes.where("sim is not null").select("line", "sim", F.explode(block_keys(F.col("sim"))).alias("key"))
+    ends = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi"),
                                     F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    many = ends.where("n > 2").select("key", "lo", "hi")
-    members = flagged(keyed, "key", many.select(F.col("key").alias("id"))).join(many, "key").checkpoint()
-    links = _verified(_candidates(
-        ends.select(F.col("lo").alias("x"), F.col("hi").alias("y")).unionByName(
-            members.select("x", F.explode(F.array("lo", "hi")).alias("y")))), classes, docs)
+    members = flagged(keyed, "key", ends.select(F.col("key").alias("id"))).join(ends, "key").select(
+        "key", "lo", "hi", "n", F.struct("line", "sim").alias("x")).checkpoint()
+    links = _verified(_candidates(members.select("key", "x").join(
+        members.where("x.line in (lo, hi)").select("key", F.col("x").alias("y")), "key")), classes, docs)
 
     groups = connected_groups(links)
-    placed = members.select("key", "x", F.col("lo.line").alias("least")).join(
+    placed = members.where("n > 2").select("key", "x", F.col("lo").alias("least")).join(
         groups, F.col("x.line") == F.col("id"), "left").select(
         "key", "x", "least", F.coalesce("group", "x.line").alias("group"))
     main = placed.where("x.line = least").select("key", F.col("group").alias("main"))
