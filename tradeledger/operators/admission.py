@@ -73,18 +73,20 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["seq", "check_order"], kind="stable")
     for seq, g in pdf.groupby("seq", sort=True):
         net: dict = {}
+        drawn: dict = {}  # by checked legs alone: stock coming back to a cell does not cover them
         checks: list = []
         for r in g.itertuples(index=False):
             key = (r.product_id, r.loc)
             net[key] = net.get(key, 0) + int(r.delta)
             if r.checked:
+                drawn[key] = drawn.get(key, 0) + int(r.delta)
                 checks.append((int(r.check_order), key, r.reason))
         forced = bool(g["forced"].iloc[0])
         ok, reason = True, None
         if not forced:
             for _, key, why in sorted(checks, key=lambda c: c[0]):
                 have = avail[key]
-                if have is None or have + net[key] < 0:
+                if have is None or have + drawn[key] < 0:
                     ok, reason = False, why
                     break
         if ok and bool(g["apply"].iloc[0]):

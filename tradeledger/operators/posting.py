@@ -325,6 +325,8 @@ def reverse_purchases(snap: Snapshot, requests: DataFrame) -> Posted:
     need = (snap["order_supplier"].join(cand.select("purchase_id").distinct(), "purchase_id", "left_semi")
             .groupBy("purchase_id", "product_id")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("q")))
+    # A line without a product can never be covered, whatever the stock.
+    unnamed = need.where(F.col("product_id").isNull()).select("purchase_id", F.lit(True).alias("_unnamed"))
     stock_legs = cand.join(need, "purchase_id").select(
         "seq", "product_id", F.lit(STORE).alias("loc"), (-F.col("q")).alias("delta"),
         F.lit(True).alias("checked"), F.lit(1).alias("check_order"), F.lit("stock").alias("reason"))
@@ -335,10 +337,12 @@ def reverse_purchases(snap: Snapshot, requests: DataFrame) -> Posted:
     docs = cand.select(F.col("purchase_id").alias("product_id"), F.lit("purchase").alias("loc"),
                        F.lit(1).cast("bigint").alias("avail")).distinct()
     stock = store_stock(snap).unionByName(docs)
-    decisions = admit(stock_legs.unionByName(doc_legs), stock,
-                      cand.select("seq", F.lit(True).alias("apply")))
-    out = (req.join(decisions, "seq", "left")
+    # Checked at its turn, such a purchase never changes stock.
+    turns = cand.join(unnamed, "purchase_id", "left").select("seq", F.col("_unnamed").isNull().alias("apply"))
+    decisions = admit(stock_legs.unionByName(doc_legs), stock, turns)
+    out = (req.join(decisions, "seq", "left").join(unnamed, "purchase_id", "left")
            .withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown"))
+                       .when(F.col("_unnamed"), F.coalesce("reason", F.lit("stock")))
                        .otherwise(F.col("reason")))
            .withColumn("accepted", F.col("reason").isNull())).cache()
     gone = out.where("accepted").select("purchase_id")

@@ -22,9 +22,14 @@ EMPTIED_BIN = "None"
 KEEP_BIN = "N/A"
 
 
+def in_store(loc: str) -> Column:
+    """True where a transfer end is the store; a NULL end counts as a warehouse."""
+    return F.col(loc).eqNullSafe(STORE)
+
+
 def cell(loc: str, wh: str) -> Column:
     """Stock cell name of a transfer end: 'store' or 'w<warehouse id>'."""
-    return F.when(F.col(loc) == STORE, F.lit(STORE)).otherwise(
+    return F.when(in_store(loc), F.lit(STORE)).otherwise(
         F.concat(F.lit("w"), F.col(wh).cast("string")))
 
 
@@ -75,14 +80,13 @@ def post_transfers(snap: Snapshot, requests: DataFrame) -> Posted:
     req = (requests.cache().join(products, "product_id", "left")
            .join(F.broadcast(fw), "from_warehouse_id", "left")
            .join(F.broadcast(tw), "to_warehouse_id", "left"))
-    bad_end = (((F.col("from_loc") != STORE) | F.col("from_loc").isNull()) & F.col("_fw").isNull()) | \
-              (((F.col("to_loc") != STORE) | F.col("to_loc").isNull()) & F.col("_tw").isNull())
-    same = ((F.col("from_loc") != STORE) & (F.col("to_loc") != STORE)
+    bad_end = (~in_store("from_loc") & F.col("_fw").isNull()) | (~in_store("to_loc") & F.col("_tw").isNull())
+    same = (~in_store("from_loc") & ~in_store("to_loc")
             & (F.col("from_warehouse_id") == F.col("to_warehouse_id")))
     req = req.withColumn("static_reason", first_failure(
         (F.col("quantity").isNull() | (F.col("quantity") <= 0), "quantity"),
         (F.col("_p").isNull(), "product"),
-        (F.coalesce(bad_end, F.lit(False)), "warehouse"),
+        (bad_end, "warehouse"),
         (F.coalesce(same, F.lit(False)), "same"))).cache()
     cand = req.where(F.col("static_reason").isNull())
     q = F.col("quantity").cast("bigint")
@@ -106,13 +110,12 @@ def post_transfers(snap: Snapshot, requests: DataFrame) -> Posted:
         logged = (allocate_ids(accepted, snap["reallocation"], "new_id")
                   .withColumn("id", F.col("new_id")))
         tables["reallocation"] = snap["reallocation"].unionByName(conform(logged, "reallocation"))
-        tables.update(update_bins(snap, accepted))
-        return tables
+        return with_bins(tables, bin_labels(snap, accepted))
 
     return Posted(out.select("seq", "transfer_id", "accepted", "reason"), build)
 
 
-def update_bins(snap: Snapshot, accepted: DataFrame) -> dict[str, DataFrame]:
+def bin_labels(snap: Snapshot, accepted: DataFrame) -> DataFrame:
     """Bin labels after accepted transfers (``seq``, ends, ``quantity``, ``location``).
 
     Replaying the transfers in order: a transfer that leaves its source at zero sets the
@@ -133,15 +136,22 @@ def update_bins(snap: Snapshot, accepted: DataFrame) -> dict[str, DataFrame]:
              .withColumn("after", F.coalesce("avail", F.lit(0)) + F.sum("delta").over(running)))
     label = F.when((F.col("delta") < 0) & (F.col("after") == 0), F.lit(EMPTIED_BIN)).otherwise(
         F.when(F.col("delta") > 0, F.col("label")))
-    final = (after.withColumn("bin", label).where(F.col("bin").isNotNull())
-             .groupBy("product_id", "loc").agg(F.max_by("bin", "seq").alias("bin")))
-    p = snap["product"]
-    store = final.where(F.col("loc") == STORE).select(F.col("product_id").alias("id"), "bin")
-    product = (p.join(store, "id", "left").withColumn("store_loc", F.coalesce("bin", "store_loc"))
-               .select(*p.columns))
-    wh = (final.where(F.col("loc") != STORE)
+    return (after.withColumn("bin", label).where(F.col("bin").isNotNull())
+            .groupBy("product_id", "loc").agg(F.max_by("bin", "seq").alias("bin")))
+
+
+def with_bins(tables: dict[str, DataFrame], bins: DataFrame) -> dict[str, DataFrame]:
+    """The stock tables with the new labels in place, and the labels themselves as ``bins``."""
+    product, stock = tables["product"], tables["product_warehouse"]
+    store = bins.where(F.col("loc") == STORE).select(F.col("product_id").alias("id"), "bin")
+    wh = (bins.where(F.col("loc") != STORE)
           .select("product_id", F.substring("loc", 2, 30).cast("bigint").alias("warehouse_id"), "bin"))
-    return {"bins": final, "product_bins": product, "warehouse_bins": wh}
+    return tables | {
+        "bins": bins,
+        "product": product.join(store, "id", "left").withColumn(
+            "store_loc", F.coalesce("bin", "store_loc")).select(*product.columns),
+        "product_warehouse": stock.join(wh, ["product_id", "warehouse_id"], "left").withColumn(
+            "location", F.coalesce("bin", "location")).select(*stock.columns)}
 
 
 def reverse_transfers(snap: Snapshot, requests: DataFrame) -> Posted:
@@ -155,10 +165,10 @@ def reverse_transfers(snap: Snapshot, requests: DataFrame) -> Posted:
         F.col("id").alias("transfer_id"), "product_id", "quantity", "from_loc", "from_warehouse_id",
         "to_loc", "to_warehouse_id", F.lit(True).alias("_known"))
     req = requests.join(log, "transfer_id", "left")
-    no_dest = (F.col("to_loc") != STORE) & F.col("to_warehouse_id").isNull()
+    no_dest = ~in_store("to_loc") & F.col("to_warehouse_id").isNull()
     req = req.withColumn("static_reason", first_failure(
         (F.col("_known").isNull(), "unknown"),
-        (F.coalesce(no_dest, F.lit(False)) | F.col("product_id").isNull()
+        (no_dest | F.col("product_id").isNull()
          | F.col("quantity").isNull(), "stock"))).cache()
     cand = req.where(F.col("static_reason").isNull())
     q = F.col("quantity").cast("bigint")

@@ -115,7 +115,8 @@ def merge_balances(spark: SparkSession, root: str, increment: DataFrame,
                    increment_id: str) -> DataFrame:
     """Merges ledger entries into the stored customer totals under ``root``.
 
-    Only customers present in the increment change; the others' rows are carried over.
+    Customers in the increment change, or are added if the table has no row for them yet; the
+    others' rows are carried over.  The increment holds entries of customers only.
     The published state names the folder and every increment already applied, and is
     replaced in one small write after the new folder is complete, so applying the same
     increment again is a no-op and a stop midway leaves the previous version in force.
@@ -128,10 +129,8 @@ def merge_balances(spark: SparkSession, root: str, increment: DataFrame,
         stored = spark.read.parquet(state["path"])
         delta = customer_totals(increment).select(
             "id", F.col("total_paid").alias("dp"), F.col("total_invoiced").alias("di"))
-        touched = (stored.join(delta, "id")
-                   .select("id", L.money(F.col("total_paid") + F.col("dp")).alias("total_paid"),
-                           L.money(F.col("total_invoiced") + F.col("di")).alias("total_invoiced")))
-        merged = stored.join(delta.select("id"), "id", "left_anti").unionByName(touched)
+        total = lambda old, new: L.money(F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).alias(old)
+        merged = stored.join(delta, "id", "full").select("id", total("total_paid", "dp"), total("total_invoiced", "di"))
         target = os.path.join(root, f"v-{uuid.uuid4().hex[:12]}")
         merged.write.mode("errorifexists").parquet(target)
         state = {"path": target, "applied": state["applied"] + [increment_id]}
