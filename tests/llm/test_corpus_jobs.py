@@ -132,11 +132,23 @@ def test_long_lines_are_signed_by_all_their_words(spark):
     near = " ".join(words[:700] + ["changed"] + words[701:])
     frame = spark.createDataFrame([(1, long), (2, near), (3, long), (4, prose(22, 1500)), (5, "a b c d e f")],
                                   "doc_id long, text string")
-    sims = {r.doc_id: r.sim for r in line_dedup.sim_hashes(line_dedup.numbered_lines(frame)).collect()}
-    assert sims[1] == sims[3] and (sims[1] ^ sims[2]).bit_count() <= 3 and sims[5] is None
+    marks = {r.doc_id: set(r.marks) for r in line_dedup.signed_lines(line_dedup.numbered_lines(frame)).collect()}
+    assert marks[1] == marks[3] and len(marks[1]) == 16 and len(marks[1] & marks[2]) >= 14
+    assert not marks[1] & marks[4] and marks[5]
     assert {r.doc_id for r in line_dedup.repeated_lines(frame).collect()} == {2, 3}
 
 
+def test_short_lines_with_a_changed_word_are_near_copies(spark):
+    rows = []
+    for i in range(100):
+        words = prose(100 + i, 12).split(" ")
+        words[5] = "before"
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(words[:5] + ["after"] + words[6:]))]
+    rows += [(5000, "so it is as we do it on my own up to now"), (5001, "so it is as we do it on my own up at now")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(frame).collect()} == {*range(1000, 1100), 5001}
+
+
 def test_quality_is_learned_from_labels(spark, empty):
     texts = [(i, prose(i, 60) if i % 2 else re.sub(" ", "### ", prose(i, 60))) for i in range(400)]
     frame = spark.createDataFrame(texts + [(1000, None)], "doc_id long, text string")

@@ -1,18 +1,16 @@
 """Removing lines that repeat, exactly or nearly, within and across documents.
 
-Lines are compared in lower case without blanks around them.  A 63-bit SimHash of their longer
-words is cut into five blocks; lines with two equal blocks, which any two with up to three different
-bits have, are candidates.  Those whose other bits differ no more than near copies' do are verified
-by their edit similarity.  Short words stand in every line and would make unalike ones meet; a line
-that has no longer word is compared exactly only.  Links join lines into groups, and of each group
+Lines are compared in lower case without blanks around them.  A line is signed by the ``GRAM``
+characters from the beginning of each of its words on: their hashes fall into 16 ranges, and the
+least of each range is a mark.  Near copies have most marks in common, whether whole words or
+single letters differ.  Lines with two neighbouring marks in common are candidates, and all
+candidates are verified by their edit similarity.  Links join lines into groups, and of each group
 only the occurrence in the smallest document id, there the first, stays.  Lines of fewer than
 ``LEAST_WORDS`` words are left alone, since short lines repeat without being copies.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +19,9 @@ from tradeledger.session import checkpoint_dir
 
 LEAST_WORDS = 5
 ALIKE = 0.8
-LONG_WORD = 4  # letters
-# Candidates share 25 bits.  Of the other 38, unalike lines differ in about half.
-MOST_BITS = 14
-
-# Bit counts of a SimHash are summed seven to a number, in fields of 9 bits, which hold the
-# counts of one part of a line.
-FIELD = 9
-FIELDS = 7
-ONES = sum(1 << FIELD * j for j in range(FIELDS))
-PART_BITS = 8
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
+GRAM = 6
+# A mark is a 32-bit hash, of which the upper 4 bits name the range.
+RANGE_AT = 28
 
 
 def plain_line(raw: Column) -> Column:
@@ -46,56 +36,29 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
         "line", F.xxhash64("plain"))
 
 
-def _majority(n: Column, ones: list[Column]) -> Column:
-    """A number with the bits that more than half of ``n`` words have; NULL without words."""
-    sim = F.lit(0).cast("long")
-    for bit, count in enumerate(ones):
-        sim = sim.bitwiseOR(F.when(count * 2 > n, F.lit(1 << bit)).otherwise(F.lit(0)))
-    return F.when(n > 0, sim)
-
+def signed_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``marks``, the ascending marks of each line, and ``size``, its number of characters."""
+    grams = F.regexp_extract_all("plain", F.lit(rf"(?s)(?:^| )(?=(.{{1,{GRAM}}}))"), F.lit(1))
+    hashed = lines.withColumn("hashes", F.sort_array(F.transform(grams, lambda g: F.hash(g))))
+    part = lambda h: F.shiftright(h, RANGE_AT)
+    least = F.filter("hashes", lambda h, i: (i == 0) | (part(h) != part(F.get("hashes", i - 1))))
+    return hashed.withColumn("marks", least).withColumn("size", F.length("plain")).drop("hashes")
 
-def sim_hashes(lines: DataFrame) -> DataFrame:
-    """Rows (doc_id, line_no, line, sim): what most words of a line have at each hash bit.
 
-    Words are counted in parts of a line, and the few lines of several parts are summed up again.
-    """
-    key = ["doc_id", "line_no", "line"]
-    words = (lines.select(*key, F.split("plain", " ").alias("words"))
-             .select(*key, F.shiftright(F.size("words") - 1, PART_BITS).alias("last"),
-                     F.posexplode("words").alias("at", "word")))
-    # A line without longer words keeps a row, of no word.
-    words = words.select(*key, "last", F.shiftright("at", PART_BITS).alias("part"),
-                         F.when(F.length("word") >= LONG_WORD, F.xxhash64("word")).alias("h"))
-    parts = words.groupBy(*key, "last", "part").agg(F.count("h").alias("n"), *(
-        F.coalesce(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(ONES))), F.lit(0)).alias(f"s{i}")
-        for i in range(FIELD)))
-    bits = [(i, j) for j in range(FIELDS) for i in range(FIELD)]
-    field = lambda of, j: F.shiftrightunsigned(of, j * FIELD).bitwiseAND(F.lit((1 << FIELD) - 1))
-    parts = parts.select(*key, F.when(F.col("last") == 0, _majority(
-        F.col("n"), [field(F.col(f"s{i}"), j) for i, j in bits])).alias("sim"),
-        F.when(F.col("last") > 0, F.array("n", *(f"s{i}" for i in range(FIELD)))).alias("sums")).checkpoint()
-    sums = parts.where("sums is not null").groupBy(*key).agg(
-        F.sum(F.col("sums")[0]).alias("n"),
-        *(F.sum(field(F.col("sums")[i + 1], j)).alias(f"b{i}_{j}") for i, j in bits))
-    return parts.where("sums is null").select(*key, "sim").unionByName(
-        sums.select(*key, _majority(F.col("n"), [F.col(f"b{i}_{j}") for i, j in bits]).alias("sim")))
-
-
-def block_keys(sim: Column) -> Column:
-    """One key for each pair of blocks."""
-    part = [F.shiftrightunsigned(sim, at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in BLOCKS]
-    return F.array(*(F.shiftleft(part[i], 20).bitwiseOR(part[j]) * 16 + n
-                     for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))))
-
-
-def _near(x: str, y: str) -> Column:
-    return F.bit_count(F.col(f"{x}.sim").bitwiseXOR(F.col(f"{y}.sim"))) <= MOST_BITS
+def mark_keys(marks: Column) -> Column:
+    """One key for each mark and the next; the first follows the last."""
+    return F.transform(marks, lambda m, i: F.shiftleft(m.cast("long"), 32).bitwiseOR(
+        F.get(marks, (i + 1) % F.size(marks)).cast("long").bitwiseAND(F.lit((1 << 32) - 1))))
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines whose SimHashes are near, from structs x and y of line and sim."""
-    return pairs.where((F.col("x.line") != F.col("y.line")) & _near("x", "y")).select(
-        F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
+    """Pairs (a, b) of different lines, from rows (line, size, other, other_size).
+
+    Lines whose lengths differ by more than the edits allowed are no near copies.
+    """
+    most = F.floor(F.greatest("size", "other_size") * (1 - ALIKE) + 1e-9)
+    return pairs.where((F.col("line") != F.col("other")) & (F.abs(F.col("size") - F.col("other_size")) <= most)).select(
+        F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
 
 
 def _word_marks(plain: Column) -> Column:
@@ -136,27 +99,26 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
 def near_lines(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) that join all lines which candidates with enough edit similarity connect.
 
-    ``classes`` has line, sim and first, the struct of doc_id and line_no where the line stands.
-    Of the lines under one key each is first compared to the least and to the greatest, which
-    joins a large group of near copies at once.  Then lines outside the least one's group are
-    compared to all that are in another group.
+    ``classes`` has line, marks, size and first, the struct of doc_id and line_no where the line
+    stands.  Of the lines under one key each is first compared to the least and to the greatest,
+    which joins a large group of near copies at once.  Then the rest outside the least one's group
+    are compared to all that are in another group.
     """
-    keyed = classes.where("sim is not null").select("line", "sim", F.explode(block_keys(F.col("sim"))).alias("key"))
-    ends = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi"),
-                                    F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    keyed = classes.select("line", "size", F.explode(mark_keys(F.col("marks"))).alias("key"))
+    ends = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi")).where("lo < hi").checkpoint()
     members = flagged(keyed, "key", ends.select(F.col("key").alias("id"))).join(ends, "key").select(
-        "key", "lo", "hi", "n", F.struct("line", "sim").alias("x")).checkpoint()
-    links = _verified(_candidates(members.select("key", "x").join(
-        members.where("x.line in (lo, hi)").select("key", F.col("x").alias("y")), "key")), classes, docs)
+        "key", "lo", "hi", "line", "size").checkpoint()
+    other = [F.col("line").alias("other"), F.col("size").alias("other_size")]
+    links = _verified(_candidates(members.select("key", "line", "size").join(
+        members.where("line in (lo, hi)").select("key", *other), "key")), classes, docs)
 
     groups = connected_groups(links)
-    placed = members.where("n > 2").select("key", "x", F.col("lo").alias("least")).join(
-        groups, F.col("x.line") == F.col("id"), "left").select(
-        "key", "x", "least", F.coalesce("group", "x.line").alias("group"))
-    main = placed.where("x.line = least").select("key", F.col("group").alias("main"))
-    others = placed.join(main, "key").where("group <> main").select(
-        "key", F.col("x").alias("y"), F.col("group").alias("other"))
-    apart = placed.join(others, "key").where((F.col("group") != F.col("other")) & _near("x", "y"))
+    placed = members.join(groups, F.col("line") == F.col("id"), "left").withColumn(
+        "group", F.coalesce("group", "line")).drop("id")
+    main = placed.where("line = lo").select("key", F.col("group").alias("main"))
+    rest = placed.where("line not in (lo, hi)").select("key", "line", "size", "group")
+    others = rest.join(main, "key").where("group <> main").select("key", *other, F.col("group").alias("other_group"))
+    apart = rest.join(others, "key").where("group <> other_group")
     return links.unionByName(_verified(_candidates(apart), classes, docs))
 
 
@@ -168,9 +130,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    found = sim_hashes(numbered_lines(docs))
-    classes = found.groupBy("line").agg(F.min("sim").alias("sim"), F.count(F.lit(1)).alias("n"),
-                                        F.min(F.struct("doc_id", "line_no")).alias("first")).checkpoint()
+    found = numbered_lines(docs)
+    classes = signed_lines(found).groupBy("line").agg(
+        F.first("marks").alias("marks"), F.first("size").alias("size"), F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("doc_id", "line_no")).alias("first")).checkpoint()
     groups = connected_groups(near_lines(classes, docs))
     placed = classes.join(groups, F.col("line") == F.col("id"), "left").where("n > 1 or id is not null").select(
         "line", "first", F.coalesce("group", "line").alias("group"))
