@@ -114,6 +114,13 @@ def test_fingerprints_fall_with_edits(docs):
     assert near("", "") == 1 and near("", LONG) == 0
 
 
+def test_fingerprints_of_near_copies_agree_at_every_length():
+    near = lambda a, b: fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+    text = prose(31, 1000)
+    for size in (512, 1024, 2048, 4096):
+        assert near(text[:size], text[:size + 20]) > 0.8
+
+
 def test_repeated_lines_stay_once(spark, empty):
     line, other = prose(11, 40), prose(12, 40)
     rows = [(1, f"{line}\n{other}\nshort"), (2, f"{line.upper()}\nshort"), (3, line), (4, None), (5, ""),

@@ -22,6 +22,9 @@ K = 12
 SIZE = 64
 PICK = 2
 _MUL = np.uint64(0x9E3779B97F4A7C15)
+# Places in a text, which an Arrow string keeps under 2 GB, take the low bits of a number, and the
+# hash the others.  The split is the same for every text, so equal sequences have equal hashes.
+_PLACE = np.uint64((1 << 31) - 1)
 _EDGES = np.arange(SIZE, dtype=np.uint64) << np.uint64(64 - SIZE.bit_length() + 1)
 
 REPORT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
@@ -39,27 +42,25 @@ def fingerprint(text: str) -> np.ndarray:
     raw = raw.ljust(K, b"\0")
     n = len(raw) - K + 1
     eight = lambda first: np.ndarray((n,), "<u8", raw, first, (1,))
-    bits = np.uint64(n.bit_length())
     place = np.arange(n, dtype=np.uint64)
-    low = (np.uint64(1) << bits) - np.uint64(1)
     # The place stands in the low bits, so that one sort orders equal sequences by place.
-    found = np.sort((mix(eight(0) * _MUL + eight(K - 8)) & ~low) | place)
-    again = np.flatnonzero((found[1:] ^ found[:-1]) <= low) + 1
+    found = np.sort((mix(eight(0) * _MUL + eight(K - 8)) & ~_PLACE) | place)
+    again = np.flatnonzero((found[1:] ^ found[:-1]) <= _PLACE) + 1
     if len(again):
         run = np.ones(n, np.int64)
         run[again] = 0
         start = np.maximum.accumulate(np.where(run > 0, np.arange(n), 0))
         number = (again - start[again]).astype(np.uint64)
-        at = found[again] & low
-        found[again] = (mix((found[again] & ~low) + number * _MUL) & ~low) | at
+        at = found[again] & _PLACE
+        found[again] = (mix((found[again] & ~_PLACE) + number * _MUL) & ~_PLACE) | at
         found.sort()
     first = np.searchsorted(found, _EDGES)
     end = np.append(first[1:], n)
     kept = np.minimum(first[:, None] + np.arange(PICK), n - 1)
     valid = first[:, None] + np.arange(PICK) < end[:, None]
     picked = np.where(valid, found[kept], 0)
-    order = np.argsort(np.where(valid, picked & low, ~np.uint64(0)), axis=1, kind="stable")
-    picked = np.take_along_axis(picked & ~low, order, axis=1)
+    order = np.argsort(np.where(valid, picked & _PLACE, ~np.uint64(0)), axis=1, kind="stable")
+    picked = np.take_along_axis(picked & ~_PLACE, order, axis=1)
     total = np.zeros(SIZE, np.uint64)
     for j in range(PICK):
         total = mix(total * _MUL + picked[:, j])
