@@ -56,6 +56,14 @@ def test_near_copies_form_groups(docs, empty):
     assert shingle_join.alike_documents(empty).count() == 0
 
 
+def test_eight_words_are_near_the_same_with_a_ninth(spark):
+    texts = [" ".join(WORDS[:8]), " ".join(WORDS[:9]), " ".join(WORDS[20:28]), " ".join(WORDS[19:28]),
+             " ".join(WORDS[40:47]), " ".join(WORDS[40:48])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(shingle_join.alike_documents(frame))
+    assert [got[i].component_id for i in range(6)] == [0, 0, 2, 2, 4, 5]
+
+
 def test_personal_data_by_form_and_checksum(docs):
     row = by_id(personal_data.personal_data_report(docs))
     text = docs.where("doc_id = 11").first().text

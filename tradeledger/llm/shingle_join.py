@@ -31,6 +31,8 @@ from tradeledger.session import checkpoint_dir
 
 SHINGLE = 5
 ALIKE = 80  # percent
+# A smaller set is only alike to equal ones; four shingles can be alike to five.
+LEAST = 4
 # Shingle counts are kept by hash prefix: 4 MB for the whole corpus, however large.
 COUNT_BITS = 19
 BLOCK = 1 << 14
@@ -82,7 +84,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[places] += times
             n.append(len(found))
             keys.append(set_key(found))
-            small.append(found.view(np.int64) if SHINGLE <= len(found) <= SMALL else None)
+            small.append(found.view(np.int64) if LEAST <= len(found) <= SMALL else None)
         nothing = pa.nulls(len(n))
         yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.int64()),
                                pa.array(small, pa.list_(pa.int64())), nothing.cast(pa.int32()),
@@ -139,8 +141,8 @@ def choose_boundary(profile: DataFrame, counts) -> int:
     lists, pairs = np.zeros(SMALL + 1), np.zeros(SMALL + 1)
     for n, a, b in rows:
         lists[n], pairs[n] = a, b
-    total = [pairs[:x + 1].sum() + lists[x * ALIKE // 100 + 1:].sum() for x in range(SHINGLE - 1, SMALL + 1)]
-    return SHINGLE - 1 + int(np.argmin(total))
+    total = [pairs[:x + 1].sum() + lists[x * ALIKE // 100 + 1:].sum() for x in range(LEAST - 1, SMALL + 1)]
+    return LEAST - 1 + int(np.argmin(total))
 
 
 def set_entries(found: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,8 +172,7 @@ def _entries(batches: Iterator[pa.RecordBatch], counts: np.ndarray, boundary: in
             rows = []
             for row, one in part:
                 key = set_key(one)
-                # Alike sets of fewer than five shingles are equal.
-                if len(one) >= SHINGLE and key not in seen:
+                if len(one) >= LEAST and key not in seen:
                     seen.add(key)
                     rows.append((*set_entries(one, counts, boundary), len(one), key, ids[row]))
             if rows:
