@@ -81,6 +81,16 @@ def test_weak_forms_need_a_checksum_or_a_word_nearby(spark):
     assert [[s.kind for s in got[i].personal] for i in range(4)] == [["iban"], [], ["national_phone"], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers from the standard's own documentation, not real accounts.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = [f"{n}{after}" for n in (german, british) for after in ("", " Bitte", " BIC", " 100 EUR", ", 5", " " + german)]
+    frame = spark.createDataFrame(list(enumerate(texts + [german + "1", german[:-1]])), "doc_id int, text string")
+    got = by_id(personal_data.find_personal_data(frame))
+    found = [[s.value for s in got[i].personal if s.kind == "iban"] for i in range(len(got))]
+    assert found == [[n] + [german] * (i == 5) for n in (german, british) for i in range(6)] + [[], []]
+
+
 def test_secrets_by_form_and_by_character_statistics(spark, docs):
     assert by_id(secret_scan.secrets_report(docs))[12].n_assign == 1
     rng = random.Random(5)
