@@ -3,8 +3,8 @@
 Lines are compared in lower case without blanks around them.  A line is signed by the ``GRAM``
 characters from the beginning of each of its words on: their hashes fall into 16 ranges, and the
 least of each range is a mark.  Near copies have most marks in common, whether whole words or
-single letters differ.  Lines with two neighbouring marks in common are candidates, and all
-candidates are verified by their edit similarity.  Links join lines into groups, and of each group
+single letters differ.  Lines with two marks in common that are neighbours, or have one mark
+between them, are candidates, and all candidates are verified by their edit similarity.  Links join lines into groups, and of each group
 only the occurrence in the smallest document id, there the first, stays.  Lines of fewer than
 ``LEAST_WORDS`` words are left alone, since short lines repeat without being copies.
 """
@@ -19,7 +19,7 @@ from tradeledger.session import checkpoint_dir
 
 LEAST_WORDS = 5
 ALIKE = 0.8
-GRAM = 6
+GRAM = 8
 # A mark is a 32-bit hash, of which the upper 4 bits name the range.
 RANGE_AT = 28
 
@@ -46,9 +46,10 @@ def signed_lines(lines: DataFrame) -> DataFrame:
 
 
 def mark_keys(marks: Column) -> Column:
-    """One key for each mark and the next; the first follows the last."""
-    return F.transform(marks, lambda m, i: F.shiftleft(m.cast("long"), 32).bitwiseOR(
-        F.get(marks, (i + 1) % F.size(marks)).cast("long").bitwiseAND(F.lit((1 << 32) - 1))))
+    """Keys for each mark with the next and with the one after it; the first follows the last."""
+    pairs = lambda step: F.transform(marks, lambda m, i: F.shiftleft(m.cast("long"), 32).bitwiseOR(
+        F.get(marks, (i + step) % F.size(marks)).cast("long").bitwiseAND(F.lit((1 << 32) - 1))))
+    return F.array_union(pairs(1), pairs(2))
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
