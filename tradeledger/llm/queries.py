@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeledger.llm import (decontamination, fingerprints, language, line_dedup, mixing, personal_data,
-                             quality, secret_scan, shingle_join)
+                             quality, quality_rules, secret_scan, shingle_join)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest language of every document."""
     return language.language_report(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, fixed limits and a classifier's verdict for every document."""
+    return quality_rules.rules_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
