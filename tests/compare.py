@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("client", "product", "warehouse", "product_warehouse", "reallocation", "sale",
           "order_customer", "sale_employee_association", "payment_customer", "purchase",
-          "order_supplier", "payment_supplier")
+          "order_supplier", "payment_supplier", "price_quotas", "sale_draft", "employee", "dimension")
 
 
 def duck(sf_path: str) -> duckdb.DuckDBPyConnection:

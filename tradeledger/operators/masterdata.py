@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tradeledger.functions.text import clean_text, name_key, normalise_part_number, strip_spaces
 from tradeledger.operators import lineage
 from tradeledger.operators.admission import components
-from tradeledger.operators.posting import Posted, allocate_ids, conform, first_failure
+from tradeledger.operators.posting import NewRows, Posted, allocate_ids, conform, first_failure
 from tradeledger.sources.tables import Snapshot
 
 
@@ -53,7 +53,7 @@ def add_products(snap: Snapshot, requests: DataFrame) -> Posted:
     outcomes = (out.join(rooted.select("seq", "product_id", "root_id"), "seq", "left")
                 .select("seq", "product_id", "accepted", "reason", "root_id"))
 
-    def build() -> dict[str, DataFrame]:
+    def build() -> dict[str, DataFrame | NewRows]:
         new = rooted.select(
             F.col("product_id").alias("id"), "description", F.col("norm").alias("part_number"),
             F.lit(0).alias("store_qt"), F.lit("None").alias("store_loc"),
@@ -72,9 +72,7 @@ def add_products(snap: Snapshot, requests: DataFrame) -> Posted:
                              F.lit(0).alias("quantity"), F.lit(None).cast("string").alias("location")))
         return {
             "product": updated.unionByName(conform(new, "product")),
-            "product_warehouse": snap["product_warehouse"].unionByName(
-                conform(zero_rows, "product_warehouse")),
-            "rejects": outcomes.where(~F.col("accepted")).select("seq", "reason"),
+            "product_warehouse": NewRows(snap["product_warehouse"], conform(zero_rows, "product_warehouse")),
         }
 
     return Posted(outcomes, build)
@@ -107,13 +105,12 @@ def add_parties(snap: Snapshot, requests: DataFrame, role: str = "customer") ->
                 .select("seq", "client_id", F.col("clean").cast("string").alias("name"),
                         "accepted", "reason"))
 
-    def build() -> dict[str, DataFrame]:
+    def build() -> dict[str, DataFrame | NewRows]:
         new = with_ids.select(F.col("client_id").alias("id"), F.col("clean").cast("string").alias("name"),
                               F.lit(role).alias("role"),
                               *[clean_text(x).alias(x) for x in ("email", "phone_number", "address")
                                 if x in requests.columns])
-        return {"client": c.unionByName(conform(new, "client")),
-                "rejects": outcomes.where(~F.col("accepted")).select("seq", "reason")}
+        return {"client": NewRows(c, conform(new, "client"))}
 
     return Posted(outcomes, build)
 
@@ -225,7 +222,7 @@ def update_clients(snap: Snapshot, requests: DataFrame) -> Posted:
     out = req.select("seq", F.col("id").alias("client_id")).join(replay, "seq").cache()
     outcomes = out.select("seq", "client_id", "accepted", "reason", "name_after")
 
-    def build() -> dict[str, DataFrame]:
+    def build() -> dict[str, DataFrame | NewRows]:
         last = (out.where("accepted").groupBy("client_id")
                 .agg(F.max_by(F.struct("name_after", "email_after", "email_set"), "seq").alias("_v")))
         changed = c.join(last.withColumnRenamed("client_id", "id"), "id", "left")
@@ -234,8 +231,7 @@ def update_clients(snap: Snapshot, requests: DataFrame) -> Posted:
                                .otherwise(F.col("email")))
                    .withColumn("name", F.coalesce(F.col("_v.name_after"), F.col("name")))
                    .select(*c.columns))
-        return {"client": updated,
-                "rejects": outcomes.where(~F.col("accepted")).select("seq", "reason")}
+        return {"client": updated}
 
     return Posted(outcomes, build)
 
@@ -273,7 +269,7 @@ def delete_unreferenced(snap: Snapshot, requests: DataFrame) -> Posted:
                                                (F.col("_ref").isNotNull(), "referenced")))
            .select("kind", "id", F.col("reason").isNull().alias("deleted"), "reason")).cache()
 
-    def build() -> dict[str, DataFrame]:
+    def build() -> dict[str, DataFrame | NewRows]:
         gone = out.where("deleted")
 
         def drop(df: DataFrame, kind: str, col: str = "id") -> DataFrame:

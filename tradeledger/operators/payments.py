@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.operators.ledger import side_of
-from tradeledger.operators.posting import Posted, allocate_ids, conform, first_failure
+from tradeledger.operators.posting import NewRows, Posted, allocate_ids, conform, first_failure
 from tradeledger.sources.tables import Snapshot
 
 
@@ -29,7 +29,7 @@ def post_payments(snap: Snapshot, side: str, requests: DataFrame) -> Posted:
                       F.col("party_id").alias(s.party))
     outcomes = (out.join(new.select("seq", "payment_id"), "seq", "left")
                 .select("seq", "payment_id", "accepted", "reason"))
-    return Posted(outcomes, {s.payment: table.unionByName(conform(rows, s.payment))})
+    return Posted(outcomes, {s.payment: NewRows(table, conform(rows, s.payment))})
 
 
 def amend_payments(snap: Snapshot, side: str, requests: DataFrame) -> Posted:
@@ -56,7 +56,7 @@ def amend_payments(snap: Snapshot, side: str, requests: DataFrame) -> Posted:
                .withColumn("amount", F.when(F.col("_after").isNotNull(), F.col("_after"))
                            .otherwise(F.col("amount")))
                .select(*table.columns))
-    return Posted(out, {s.payment: amended, "rejects": out.where(~F.col("found")).select("id")})
+    return Posted(out, {s.payment: amended})
 
 
 def delete_payments(snap: Snapshot, side: str, ids: DataFrame) -> Posted:

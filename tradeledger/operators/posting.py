@@ -11,6 +11,7 @@ depend on order are joins and expressions; only competition for stock goes throu
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +28,46 @@ UNOFFICIAL_START = 1500
 STORE = "store"
 
 
+@dataclass
+class NewRows:
+    """A table that only gains rows: what it had, and what comes in."""
+
+    before: DataFrame
+    rows: DataFrame
+
+
 class Posted:
-    """Outcome of a posting batch: one row per request and the changed tables.
+    """Outcome of a posting batch: one row per request, and what changes in the tables.
 
-    ``tables`` may be given as a function; the changed tables are then planned only when
-    first asked for, so reading the outcomes alone never pays for id allocation.
+    ``changes`` has a whole table where rows change, and ``NewRows`` where a table only grows.
+    It may be given as a function; the changes are then planned only when first asked for, so
+    reading the outcomes alone never pays for id allocation.  ``reports`` holds further results.
     """
 
     def __init__(self, outcomes: DataFrame,
-                 tables: dict[str, DataFrame] | Callable[[], dict[str, DataFrame]] | None = None):
+                 changes: dict[str, DataFrame | NewRows] | Callable[[], dict[str, DataFrame | NewRows]],
+                 reports: dict[str, DataFrame] | None = None):
         self.outcomes = outcomes
-        self._tables = tables if tables is not None else {}
+        self.reports = reports or {}
+        self._changes = changes
+
+    @property
+    def changes(self) -> dict[str, DataFrame | NewRows]:
+        if callable(self._changes):
+            self._changes = self._changes()
+        return self._changes
 
     @property
     def tables(self) -> dict[str, DataFrame]:
-        if callable(self._tables):
-            self._tables = self._tables()
-        return self._tables
+        """The changed tables as they are after the batch."""
+        return {name: c.before.unionByName(c.rows) if isinstance(c, NewRows) else c
+                for name, c in self.changes.items()}
+
+    @property
+    def rejects(self) -> DataFrame:
+        """The outcomes of requests that changed nothing."""
+        done = next(c for c in ("accepted", "deleted", "found", "links_removed") if c in self.outcomes.columns)
+        return self.outcomes.where(~F.col(done).cast("boolean"))
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:
@@ -112,6 +136,15 @@ def number_invoices(existing: DataFrame, new: DataFrame) -> DataFrame:
             .select("id", "sale_type", "number"))
 
 
+def numbered_sales(sales: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``sales`` with the ``numbers`` (id, number) in their series, and NULL in the series not used."""
+    given = numbers.select("id", F.col("number").alias("_number"))
+    chosen = lambda c, uses: F.when(F.col("_number").isNull(), F.col(c)).when(uses, F.col("_number")).alias(c)
+    new = {"official_id": chosen("official_id", F.col("sale_type")),
+           "unofficial_id": chosen("unofficial_id", ~F.col("sale_type"))}
+    return sales.join(given, "id", "left").select(*(new.get(c, c) for c in sales.columns))
+
+
 def _lines(requests: DataFrame, col: str = "lines") -> DataFrame:
     return requests.select("seq", F.posexplode_outer(col).alias("pos", "line")).where(
         F.col("line").isNotNull()).select("seq", "pos", "line.*")
@@ -158,7 +191,7 @@ def post_sales(snap: Snapshot, requests: DataFrame) -> Posted:
            .withColumn("accepted", F.col("reason").isNull()))
     out = out.cache()
 
-    def build() -> dict[str, DataFrame]:
+    def build() -> dict[str, DataFrame | NewRows]:
         accepted = out.where("accepted")
         with_ids = allocate_ids(accepted, snap["sale"], "new_sale_id").cache()
         numbers = number_invoices(snap["sale"], with_ids.select(F.col("new_sale_id").alias("id"),
@@ -178,15 +211,13 @@ def post_sales(snap: Snapshot, requests: DataFrame) -> Posted:
                                 F.explode(F.array_distinct("employees")).alias("employee_id"))
         sold = _lines(with_ids.select("seq", "lines")).select("product_id",
                                                               (-F.col("quantity")).alias("delta"))
-        tables = {
-            "sale": snap["sale"].unionByName(conform(headers, "sale")),
-            "order_customer": snap["order_customer"].unionByName(conform(new_lines, "order_customer")),
-            "sale_employee_association": snap["sale_employee_association"].unionByName(
-                conform(links, "sale_employee_association")),
+        return {
+            "sale": NewRows(snap["sale"], conform(headers, "sale")),
+            "order_customer": NewRows(snap["order_customer"], conform(new_lines, "order_customer")),
+            "sale_employee_association": NewRows(
+                snap["sale_employee_association"], conform(links, "sale_employee_association")),
             "product": raise_store(snap, sold),
         }
-        tables["new_sale_ids"] = with_ids.select("seq", "new_sale_id")
-        return tables
 
     return Posted(out.select("seq", "sale_id", "accepted", "reason"), build)
 
@@ -306,8 +337,8 @@ def post_purchases(snap: Snapshot, requests: DataFrame) -> Posted:
     outcomes = (out.join(with_ids.select("seq", F.col("purchase_id").alias("_pid")), "seq", "left")
                 .select("seq", F.col("_pid").alias("purchase_id"), "accepted", "reason"))
     return Posted(outcomes, {
-        "purchase": snap["purchase"].unionByName(conform(headers, "purchase")),
-        "order_supplier": snap["order_supplier"].unionByName(conform(new_lines, "order_supplier")),
+        "purchase": NewRows(snap["purchase"], conform(headers, "purchase")),
+        "order_supplier": NewRows(snap["order_supplier"], conform(new_lines, "order_supplier")),
         "product": raise_store(snap, bought),
     })
 

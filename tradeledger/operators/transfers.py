@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.operators.admission import admit
-from tradeledger.operators.posting import Posted, allocate_ids, conform, first_failure
+from tradeledger.operators.posting import NewRows, Posted, allocate_ids, conform, first_failure
 from tradeledger.sources.tables import Snapshot
 
 STORE = "store"
@@ -102,17 +102,19 @@ def post_transfers(snap: Snapshot, requests: DataFrame) -> Posted:
            .withColumn("reason", F.coalesce("static_reason", "stock_reason"))
            .withColumn("accepted", F.col("reason").isNull())).cache()
 
-    def build() -> dict[str, DataFrame]:
+    labels = bin_labels(snap, out.where("accepted"))
+
+    def build() -> dict[str, DataFrame | NewRows]:
         accepted = out.where("accepted")
         moves = (legs.join(accepted.select("seq"), "seq", "left_semi")
                  .select("product_id", "loc", "delta"))
         tables = apply_moves(snap, moves)
         logged = (allocate_ids(accepted, snap["reallocation"], "new_id")
                   .withColumn("id", F.col("new_id")))
-        tables["reallocation"] = snap["reallocation"].unionByName(conform(logged, "reallocation"))
-        return with_bins(tables, bin_labels(snap, accepted))
+        tables["reallocation"] = NewRows(snap["reallocation"], conform(logged, "reallocation"))
+        return with_bins(tables, labels)
 
-    return Posted(out.select("seq", "transfer_id", "accepted", "reason"), build)
+    return Posted(out.select("seq", "transfer_id", "accepted", "reason"), build, {"bins": labels})
 
 
 def bin_labels(snap: Snapshot, accepted: DataFrame) -> DataFrame:
@@ -141,13 +143,12 @@ def bin_labels(snap: Snapshot, accepted: DataFrame) -> DataFrame:
 
 
 def with_bins(tables: dict[str, DataFrame], bins: DataFrame) -> dict[str, DataFrame]:
-    """The stock tables with the new labels in place, and the labels themselves as ``bins``."""
+    """The stock tables with the new labels in place."""
     product, stock = tables["product"], tables["product_warehouse"]
     store = bins.where(F.col("loc") == STORE).select(F.col("product_id").alias("id"), "bin")
     wh = (bins.where(F.col("loc") != STORE)
           .select("product_id", F.substring("loc", 2, 30).cast("bigint").alias("warehouse_id"), "bin"))
     return tables | {
-        "bins": bins,
         "product": product.join(store, "id", "left").withColumn(
             "store_loc", F.coalesce("bin", "store_loc")).select(*product.columns),
         "product_warehouse": stock.join(wh, ["product_id", "warehouse_id"], "left").withColumn(

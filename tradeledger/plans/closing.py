@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from tradeledger.functions.dates import month_period
 from tradeledger.operators import inventory as inv
 from tradeledger.operators import ledger as L
+from tradeledger.sources import log
 from tradeledger.sources.snapshot import current, publish
 from tradeledger.sources.tables import Snapshot
 
@@ -91,17 +91,12 @@ def nightly_refresh(spark: SparkSession, snapshot_dir: str, out_root: str,
 
 
 def _state(spark: SparkSession, root: str) -> dict | None:
-    marker = os.path.join(root, "_state")
-    try:
-        rows = spark.read.schema("state string").json(marker).collect()
-    except Exception:
-        return None
-    return json.loads(rows[0]["state"]) if rows else None
+    found = log.latest(spark, root)
+    return found and found[1]
 
 
 def _set_state(spark: SparkSession, root: str, state: dict) -> None:
-    spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode(
-        "overwrite").json(os.path.join(root, "_state"))
+    log.append(spark, root, state)
 
 
 def customer_totals(entries: DataFrame) -> DataFrame:

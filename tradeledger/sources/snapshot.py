@@ -2,8 +2,8 @@
 partitions.
 
 Parquet has no multi-table transactions, so a snapshot is published by writing every
-table under a fresh folder and, only after all of them are written, pointing a small
-``_current`` marker at that folder.  Readers follow the marker, so they never see a half
+table under a fresh folder and, only after all of them are written, naming that folder in
+the log of its root.  Readers follow the log, so they never see a half
 written snapshot; a job stopped midway leaves an unpublished folder behind and a rerun
 starts a fresh one.
 """
@@ -17,9 +17,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeledger.sources import log
 from tradeledger.sources.tables import DATE_COLUMNS, KEYS, SCHEMAS, check_schema, table_path
 
-MARKER = "_current"
+# Tables of the raw extracts.
+EXTRACTS = ("client", "product", "warehouse", "product_warehouse", "reallocation", "sale", "order_customer",
+            "sale_employee_association", "payment_customer", "purchase", "order_supplier", "payment_supplier")
 
 
 def new_run_dir(root: str, prefix: str = "snapshot") -> str:
@@ -28,19 +31,14 @@ def new_run_dir(root: str, prefix: str = "snapshot") -> str:
 
 
 def publish(spark: SparkSession, root: str, run_dir: str) -> None:
-    """Points the marker of ``root`` at ``run_dir`` (one small overwrite)."""
-    spark.createDataFrame([(run_dir,)], "path string").coalesce(1).write.mode(
-        "overwrite").json(os.path.join(root, MARKER))
+    """Puts ``run_dir`` in force as the published folder of ``root``."""
+    log.append(spark, root, {"path": run_dir})
 
 
 def current(spark: SparkSession, root: str) -> str | None:
     """The published folder under ``root``, or None before the first publish."""
-    marker = os.path.join(root, MARKER)
-    try:
-        rows = spark.read.schema("path string").json(marker).collect()
-    except Exception:
-        return None
-    return rows[0]["path"] if rows else None
+    found = log.latest(spark, root)
+    return found and found[1]["path"]
 
 
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, *,
@@ -74,7 +72,7 @@ def _comparable(df: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, raw_dir: str, root: str,
-           names: tuple[str, ...] = tuple(SCHEMAS)) -> tuple[DataFrame, str]:
+           names: tuple[str, ...] = EXTRACTS) -> tuple[DataFrame, str]:
     """Loads raw extracts with their declared schemas and publishes a clean snapshot.
 
     A file whose columns or types differ from the declaration fails the job.  Exact
@@ -86,7 +84,7 @@ def ingest(spark: SparkSession, raw_dir: str, root: str,
     run_dir = new_run_dir(root)
     reports = []
     for name in names:
-        path = table_path(raw_dir, name)
+        path = table_path(spark, raw_dir, name)
         check_schema(name, spark.read.parquet(path).schema)
         raw = spark.read.schema(SCHEMAS[name]).parquet(path)
         keys = list(KEYS[name])

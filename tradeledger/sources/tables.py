@@ -13,6 +13,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tradeledger.sources.log import exists
+
 MONEY = T.DecimalType(18, 2)
 TS = T.TimestampNTZType()
 L = T.LongType()
@@ -57,6 +59,25 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", L), ("date", TS), ("quantity", I), ("price_per_item", MONEY), ("product_id", L),
         ("purchase_id", L), ("supplier_id", L)),
     "payment_supplier": _struct(("id", L), ("date", TS), ("amount", MONEY), ("supplier_id", L)),
+    "price_quotas": _struct(
+        ("id", L), ("date", TS), ("total_price", MONEY), ("representative_name", S),
+        ("representative_number", S), ("representative_email", S), ("payment", S),
+        ("supply_period", S), ("supply_place", S), ("attachment_period", S), ("customer_id", L),
+        ("lines", T.ArrayType(_struct(
+            ("product_id", L), ("quantity", I), ("price_per_item", MONEY), ("description", S))))),
+    "sale_draft": _struct(
+        ("id", L), ("date", TS), ("total_price", MONEY), ("official", B), ("taxes_add", B),
+        ("reduction_add", B), ("representative_name", S), ("representative_number", S),
+        ("representative_email", S), ("customer_id", S),
+        ("orders", T.ArrayType(_struct(
+            ("product_id", S), ("quantity", S), ("price_per_item", S), ("product_description", S)))),
+        ("employees_belong", T.ArrayType(L))),
+    "employee": _struct(
+        ("id", L), ("fullname", S), ("address", S), ("phone", S), ("id_number", S), ("title", S),
+        ("insurance_number", S), ("employment_date", TS), ("fixed_salary", I),
+        ("variable_salary", I), ("is_employee", B)),
+    "dimension": _struct(
+        ("id", L), ("kind", S), ("name", S), ("category_id", L), ("supplier_id", L)),
 }
 
 # Key columns of each table.  Tables whose extracts may deliver a row twice are
@@ -74,6 +95,10 @@ KEYS: dict[str, tuple[str, ...]] = {
     "purchase": ("id",),
     "order_supplier": ("id",),
     "payment_supplier": ("id",),
+    "price_quotas": ("id",),
+    "sale_draft": ("id",),
+    "employee": ("id",),
+    "dimension": ("kind", "id"),
 }
 
 # Tables whose raw extracts can carry exact repeated rows.
@@ -82,7 +107,7 @@ REPEATING = ("reallocation", "order_customer", "payment_customer", "payment_supp
 # Date column of each dated fact table.
 DATE_COLUMNS: dict[str, str] = {
     "sale": "date", "purchase": "date", "payment_customer": "date", "payment_supplier": "date",
-    "order_customer": "date", "order_supplier": "date", "reallocation": "date",
+    "order_customer": "date", "order_supplier": "date", "reallocation": "date", "price_quotas": "date",
 }
 
 
@@ -90,14 +115,10 @@ class SchemaMismatch(ValueError):
     """Raised when a file's columns or types differ from the declared schema."""
 
 
-def table_path(snapshot_dir: str, name: str) -> str:
-    """Location of one table inside a snapshot folder (file or directory form)."""
+def table_path(spark: SparkSession, snapshot_dir: str, name: str) -> str:
+    """Location of one table inside a snapshot folder: ``name.parquet`` or a folder ``name``."""
     base = os.path.join(snapshot_dir, name)
-    if os.path.exists(base + ".parquet"):
-        return base + ".parquet"
-    if os.path.exists(base):
-        return base
-    return base + ".parquet"
+    return base if exists(spark, base) else base + ".parquet"
 
 
 def check_schema(name: str, actual: T.StructType) -> None:
@@ -120,7 +141,7 @@ def check_schema(name: str, actual: T.StructType) -> None:
 def load_table(spark: SparkSession, snapshot_dir: str, name: str, *,
                verify: bool = False) -> DataFrame:
     """Typed scan of one table.  With ``verify`` the file footer is checked first."""
-    path = table_path(snapshot_dir, name)
+    path = table_path(spark, snapshot_dir, name)
     if verify:
         check_schema(name, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -160,10 +181,10 @@ class Snapshot(Mapping[str, DataFrame]):
         return self._raw[name]
 
     def __iter__(self):
-        return iter(SCHEMAS)
+        return iter(SCHEMAS if self.snapshot_dir else self._raw)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(list(iter(self)))
 
     def clean(self, name: str, where: Column | None = None) -> DataFrame:
         """The table without exact repeats, optionally restricted by ``where``.

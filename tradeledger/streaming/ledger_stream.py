@@ -11,7 +11,6 @@ twice.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -19,15 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeledger.sources import log
 from tradeledger.sources.tables import MONEY, SCHEMAS
 
 
 def _state(spark: SparkSession, root: str) -> dict | None:
-    try:
-        rows = spark.read.schema("state string").json(os.path.join(root, "_state")).collect()
-    except Exception:
-        return None
-    return json.loads(rows[0]["state"]) if rows else None
+    found = log.latest(spark, root)
+    return found and found[1]
 
 
 def upsert_table(spark: SparkSession, root: str, changed: DataFrame, keys: list[str],
@@ -46,8 +43,7 @@ def upsert_table(spark: SparkSession, root: str, changed: DataFrame, keys: list[
         merged = spark.read.parquet(state["path"]).join(changed.select(*keys), keys, "left_anti") \
             .unionByName(changed)
     merged.write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(json.dumps({"path": target, "batch": batch_id}),)], "state string") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(root, "_state"))
+    log.append(spark, root, {"path": target, "batch": batch_id})
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
