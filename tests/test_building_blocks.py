@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 import tradeledger.functions.numbering as numbering
 from tradeledger.functions.text import clean_text, contains_ci_ai, normalise_part_number
 from tradeledger.operators import lineage
+from tradeledger.functions import running
+from tradeledger.operators import admission
 from tradeledger.operators.admission import admit
 from tradeledger.operators.paging import page_count, sort_page
 
@@ -116,7 +118,10 @@ def test_admission_example_from_the_rule(spark):
     assert _admit(spark, reqs, {(1, "s"): 5}) == {1: True, 2: False, 3: True}
 
 
-def test_admission_equals_replay_on_random_batches(spark):
+@pytest.mark.parametrize("replayed", [0, 15, 20_000])
+def test_admission_equals_replay_on_random_batches(spark, monkeypatch, replayed):
+    monkeypatch.setattr(admission, "REPLAY", replayed)
+    monkeypatch.setattr(running, "BLOCK", 7)
     rnd = random.Random(11)
     cells = [(p, loc) for p in range(1, 6) for loc in ("s", "w1", "w2")]
     stock = {c: rnd.choice([0, 1, 3, 5, 8, None]) for c in cells}

@@ -2,36 +2,28 @@
 
 A batch of requests (sales, reversals, transfers) must give the same result as applying
 them one at a time in ``seq`` order, where a rejected request changes nothing.  A running
-sum is wrong (with 5 in stock, requests for 4, 3 and 1 give accept, reject, accept), but
-most requests never compete for stock, so the work is split:
-
-1. Each request is a set of *legs* on stock *cells* ``(product_id, loc)``: a signed
-   ``delta`` and whether the leg is *checked* (the cell must stay non-negative and its
-   stock known).  A cell whose known stock covers every checked withdrawal of the whole
-   batch is *safe*: checks on it pass in any order.  A request whose checked legs are all
-   on safe cells is decided by aggregation; one with a checked leg on a cell of unknown
-   stock always fails.
-2. The remaining requests only compete through unsafe cells.  Requests linked through
-   shared unsafe cells form connected components (found by min-label propagation with
-   joins).  Each component is replayed in ``seq`` order inside one ``applyInPandas``
-   group, together with the stock that decided requests add to its cells.
-
-Limit: one component is replayed in one task.  Components only hold requests that
-compete for over-subscribed cells; a batch where one cell is over-subscribed by a large
-share of all requests replays that share serially, as the one-at-a-time rule demands.
+sum is wrong (with 5 in stock, requests for 4, 3 and 1 give accept, reject, accept), but it
+gives bounds.  What is left at a request's turn is at least the stock if all open requests
+before it took theirs, and at most the stock if none of them did.  A request that the lower
+bound covers is accepted; one that the upper bound doesn't is rejected.  Each decision
+narrows the bounds of later requests, so rounds go on until few requests are open, and those
+are replayed in one small task.  Running sums are taken in blocks, so that a part that
+everybody buys spreads over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tradeledger.functions.running import sums_before
 from tradeledger.session import cut_lineage
 
-# Legs: seq, product_id, loc, delta, checked, check_order, reason
-LEG_COLS = ["seq", "product_id", "loc", "delta", "checked", "check_order", "reason"]
+# So many open stock changes are replayed in one task.
+REPLAY = 20_000
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -55,51 +47,44 @@ def components(edges: DataFrame) -> DataFrame:
             return label
 
 
-_FOLD_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-])
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replays one component's requests in seq order."""
-    avail: dict = {}
-    for r in pdf.itertuples(index=False):
-        key = (r.product_id, r.loc)
-        if key not in avail:
-            avail[key] = None if pd.isna(r.avail) else int(r.avail)
-    out_seq, out_ok, out_reason = [], [], []
-    pdf = pdf.sort_values(["seq", "check_order"], kind="stable")
-    for seq, g in pdf.groupby("seq", sort=True):
-        net: dict = {}
-        drawn: dict = {}  # by checked legs alone: stock coming back to a cell does not cover them
-        checks: list = []
-        for r in g.itertuples(index=False):
-            key = (r.product_id, r.loc)
-            net[key] = net.get(key, 0) + int(r.delta)
-            if r.checked:
-                drawn[key] = drawn.get(key, 0) + int(r.delta)
-                checks.append((int(r.check_order), key, r.reason))
-        forced = bool(g["forced"].iloc[0])
-        ok, reason = True, None
-        if not forced:
-            for _, key, why in sorted(checks, key=lambda c: c[0]):
-                have = avail[key]
-                if have is None or have + drawn[key] < 0:
-                    ok, reason = False, why
-                    break
-        if ok and bool(g["apply"].iloc[0]):
-            for key, d in net.items():
-                if avail[key] is not None:
-                    avail[key] = avail[key] + d
-        if not forced:
-            out_seq.append(int(seq))
-            out_ok.append(ok)
-            out_reason.append(reason)
-    return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
-                         "ok": pd.Series(out_ok, dtype="bool"),
-                         "reason": pd.Series(out_reason, dtype="object")})
+def _decide(state: DataFrame) -> DataFrame:
+    """One round: accepts and rejects all requests whose bounds allow it."""
+    is_open = F.col("verdict") == "open"
+    moved = F.when(F.col("apply"), F.col("net")).otherwise(0)
+    bounded = sums_before(state, ["product_id", "loc"], "seq", {
+        "sure": F.when(F.col("verdict") == "accept", moved).otherwise(0),
+        "taken": F.when(is_open, F.least(moved, F.lit(0))).otherwise(0),
+        "given": F.when(is_open, F.greatest(moved, F.lit(0))).otherwise(0)})
+    left = F.col("avail") + F.col("sure") + F.col("drawn")
+    checked = F.col("drawn").isNotNull()
+    fails = checked & (F.col("avail").isNull() | (left + F.col("given") < 0))
+    unsure = checked & ~fails & (left + F.col("taken") < 0)
+    request = Window.partitionBy("seq")
+    bounded = bounded.withColumns({
+        "fails_at": F.min(F.when(fails, F.col("place"))).over(request),
+        "unsure_at": F.min(F.when(unsure, F.col("place"))).over(request),
+        "failure": F.min_by(F.when(fails, F.col("why")), F.when(fails, F.col("place"))).over(request)})
+    rejected = F.col("fails_at") <= F.coalesce("unsure_at", "fails_at")
+    verdict = (F.when(~is_open, F.col("verdict")).when(rejected, "reject")
+               .when(F.col("unsure_at").isNull(), "accept").otherwise("open"))
+    return cut_lineage(bounded.select(
+        *(c for c in state.columns if c not in ("verdict", "reason")), verdict.alias("verdict"),
+        F.when(is_open & (verdict == "reject"), F.col("failure")).otherwise(F.col("reason")).alias("reason")))
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Applies open requests in order; ``left`` is the stock after all accepted ones before."""
+    rows = pd.concat(list(batches)) if (batches := [b for b in batches if len(b)]) else pd.DataFrame()
+    moved: dict = {}
+    out = []
+    for seq, legs in rows.groupby("seq", sort=True) if len(rows) else ():
+        legs = list(legs.sort_values("place", kind="stable").itertuples(index=False))
+        reason = next((r.why for r in legs if r.checked and r.left + moved.get(r.cell, 0) < 0), None)
+        if reason is None and legs[0].apply:
+            for r in legs:
+                moved[r.cell] = moved.get(r.cell, 0) + r.net
+        out.append((seq, reason is None, reason))
+    yield pd.DataFrame(out, columns=["seq", "ok", "reason"]).astype({"seq": "int64", "ok": "bool"})
 
 
 def admit(legs: DataFrame, stock: DataFrame, requests: DataFrame, *,
@@ -113,54 +98,31 @@ def admit(legs: DataFrame, stock: DataFrame, requests: DataFrame, *,
     ``seq, apply`` (``apply`` false: checked at its turn but never changes stock).
     Returns ``seq, ok, reason`` for every request in ``requests``.
     """
-    legs = legs.select(*LEG_COLS).cache()
-    cells = legs.select("product_id", "loc").distinct()
-    present = stock.select("product_id", "loc", F.col("avail").cast("bigint").alias("avail"),
-                           F.lit(True).alias("_present"))
-    missing = F.lit(0).cast("bigint") if missing_is_zero else F.lit(None).cast("bigint")
-    cell_stock = (cells.join(present, ["product_id", "loc"], "left")
-                  .withColumn("avail", F.when(F.col("_present").isNull(), missing)
-                              .otherwise(F.col("avail")))
-                  .drop("_present"))
-    take = (legs.where("checked AND delta < 0").groupBy("product_id", "loc")
-            .agg(F.sum(-F.col("delta")).alias("take")))
-    status = (
-        cell_stock.join(take, ["product_id", "loc"], "left")
-        .withColumn("unknown", F.col("avail").isNull())
-        .withColumn("safe", F.col("avail").isNotNull()
-                    & (F.col("avail") - F.coalesce("take", F.lit(0)) >= 0))).cache()
-    lg = legs.join(status.select("product_id", "loc", "avail", "unknown", "safe"),
-                   ["product_id", "loc"])
-    # Safe cells never fail; unknown stock fails at once.  A request with no risky check
-    # is decided here: it fails at its first unknown-stock check, if any.
-    per_req = lg.groupBy("seq").agg(
-        F.min(F.when(F.col("checked") & F.col("unknown"), F.col("check_order"))).alias("null_at"),
-        F.min(F.when(F.col("checked") & ~F.col("safe") & ~F.col("unknown"),
-                     F.col("check_order"))).alias("risk_at"),
-        F.min_by(F.when(F.col("checked") & F.col("unknown"), F.col("reason")),
-                 F.when(F.col("checked") & F.col("unknown"), F.col("check_order"))).alias("why"))
-    req = requests.select("seq", "apply").join(per_req, "seq", "left").cache()
-    certain_fail = F.col("null_at").isNotNull() & (
-        F.col("risk_at").isNull() | (F.col("null_at") < F.col("risk_at")))
-    decided = req.where(F.col("risk_at").isNull() | certain_fail)
-    decided_out = decided.select("seq", (~certain_fail).alias("ok"),
-                                 F.when(certain_fail, F.col("why")).alias("reason"))
-    contested = req.where(F.col("risk_at").isNotNull() & ~certain_fail).select("seq", "apply")
-    risky = status.where(~F.col("safe")).select("product_id", "loc", "avail", "unknown")
-    c_legs = legs.join(contested, "seq", "left_semi").join(risky, ["product_id", "loc"])
-    linked = c_legs.where(~F.col("unknown")).select("seq", "product_id", "loc")
-    labels = components(linked)
-    cell_comp = linked.join(labels, "seq").select("product_id", "loc", "comp").distinct()
-    events = (c_legs.join(contested, "seq").join(labels, "seq")
-              .withColumn("forced", F.lit(False)))
-    # Stock that requests decided as accepted add to contested cells is replayed too.
-    accepted = decided.where(~certain_fail & F.col("apply")).select("seq", "apply")
-    adds = (legs.where("delta > 0").join(accepted, "seq")
-            .join(risky.where(~F.col("unknown")), ["product_id", "loc"])
-            .join(cell_comp, ["product_id", "loc"])
-            .withColumn("forced", F.lit(True)))
-    cols = ["comp", "seq", "product_id", "loc", "delta", "checked", "check_order", "reason",
-            "avail", "apply", "forced"]
-    replay_in = events.select(*cols).unionByName(adds.select(*cols))
-    replayed = replay_in.groupBy("comp").applyInPandas(_replay, _FOLD_SCHEMA)
-    return decided_out.unionByName(replayed)
+    place = F.when(F.col("checked"), F.col("check_order"))
+    # Stock that a request itself brings to a cell doesn't cover what it draws there.
+    cells = legs.groupBy("seq", "product_id", "loc").agg(
+        F.sum("delta").cast("bigint").alias("net"), F.sum(F.when(F.col("checked"), F.col("delta"))).cast("bigint").alias("drawn"),
+        F.min(place).alias("place"), F.min_by("reason", place).alias("why"))
+    missing = F.lit(0 if missing_is_zero else None).cast("bigint")
+    known = stock.select("product_id", "loc", F.col("avail").cast("bigint").alias("avail"), F.lit(True).alias("found"))
+    state = cut_lineage(
+        cells.join(requests.select("seq", "apply"), "seq").join(known, ["product_id", "loc"], "left")
+        .withColumn("avail", F.when(F.col("found"), F.col("avail")).otherwise(missing)).drop("found")
+        .withColumns({"verdict": F.lit("open"), "reason": F.lit(None).cast("string")}))
+    n_open = None
+    while n_open is None or n_open > REPLAY:
+        state = _decide(state)
+        n_open = state.where("verdict = 'open'").count()
+    decided = state.where("verdict <> 'open'").select(
+        "seq", (F.col("verdict") == "accept").alias("ok"), "reason").distinct()
+    if n_open:
+        rest = sums_before(state, ["product_id", "loc"], "seq", {
+            "sure": F.when((F.col("verdict") == "accept") & F.col("apply"), F.col("net")).otherwise(0)})
+        rest = rest.where("verdict = 'open'").select(
+            "seq", F.struct("product_id", "loc").cast("string").alias("cell"), "net", "apply",
+            F.coalesce("place", F.lit(0)).alias("place"), "why", F.col("drawn").isNotNull().alias("checked"),
+            F.coalesce(F.col("avail") + F.col("sure") + F.col("drawn"), F.lit(0)).alias("left"))
+        decided = decided.unionByName(cut_lineage(
+            rest.coalesce(1).mapInPandas(_replay, "seq long, ok boolean, reason string")))
+    return requests.select("seq").join(decided, "seq", "left").select(
+        "seq", F.coalesce("ok", F.lit(True)).alias("ok"), "reason")

@@ -16,6 +16,7 @@ from tradeledger.functions.text import clean_text, name_key, normalise_part_numb
 from tradeledger.operators import lineage
 from tradeledger.operators.admission import components
 from tradeledger.operators.posting import NewRows, Posted, allocate_ids, conform, first_failure
+from tradeledger.session import cut_lineage
 from tradeledger.sources.tables import Snapshot
 
 
@@ -43,13 +44,13 @@ def add_products(snap: Snapshot, requests: DataFrame) -> Posted:
     reason = first_failure(
         (bad_pn | (F.col("seq") > F.coalesce("_first", F.col("seq"))), "part_number"),
         (~rep_ok, "replaces"))
-    out = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
-    with_ids = allocate_ids(out.where("accepted"), p, "product_id").cache()
+    out = cut_lineage(req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
+    with_ids = cut_lineage(allocate_ids(out.where("accepted"), p, "product_id"))
     computed = lineage.roots(p).withColumnRenamed("id", "replacement")
     rooted = (with_ids.join(computed, "replacement", "left")
               .withColumn("root_id", F.when(F.col("replacement").isNotNull(),
                                             F.coalesce("root_id", "replacement"))))
-    rooted = rooted.cache()
+    rooted = cut_lineage(rooted)
     outcomes = (out.join(rooted.select("seq", "product_id", "root_id"), "seq", "left")
                 .select("seq", "product_id", "accepted", "reason", "root_id"))
 
@@ -99,8 +100,8 @@ def add_parties(snap: Snapshot, requests: DataFrame, role: str = "customer") ->
     reason = first_failure(
         (bad_name, "name"),
         (F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first")), "duplicate"))
-    out = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
-    with_ids = allocate_ids(out.where("accepted"), c, "client_id").cache()
+    out = cut_lineage(req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
+    with_ids = cut_lineage(allocate_ids(out.where("accepted"), c, "client_id"))
     outcomes = (out.join(with_ids.select("seq", "client_id"), "seq", "left")
                 .select("seq", "client_id", F.col("clean").cast("string").alias("name"),
                         "accepted", "reason"))
@@ -219,7 +220,7 @@ def update_clients(snap: Snapshot, requests: DataFrame) -> Posted:
         F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"))
     replay = (req_rows.unionByName(client_rows).unionByName(key_rows)
               .groupBy("comp").applyInPandas(_replay_renames, _RENAME_SCHEMA))
-    out = req.select("seq", F.col("id").alias("client_id")).join(replay, "seq").cache()
+    out = cut_lineage(req.select("seq", F.col("id").alias("client_id")).join(replay, "seq"))
     outcomes = out.select("seq", "client_id", "accepted", "reason", "name_after")
 
     def build() -> dict[str, DataFrame | NewRows]:
@@ -264,10 +265,10 @@ def delete_unreferenced(snap: Snapshot, requests: DataFrame) -> Posted:
                 .unionByName(snap["warehouse"].select(F.lit("warehouse").alias("kind"), "id"))
                 .withColumn("_known", F.lit(True)))
     req = requests.select("kind", "id").distinct()
-    out = (req.join(existing, ["kind", "id"], "left").join(refs, ["kind", "id"], "left")
+    out = cut_lineage(req.join(existing, ["kind", "id"], "left").join(refs, ["kind", "id"], "left")
            .withColumn("reason", first_failure((F.col("_known").isNull(), "unknown"),
                                                (F.col("_ref").isNotNull(), "referenced")))
-           .select("kind", "id", F.col("reason").isNull().alias("deleted"), "reason")).cache()
+           .select("kind", "id", F.col("reason").isNull().alias("deleted"), "reason"))
 
     def build() -> dict[str, DataFrame | NewRows]:
         gone = out.where("deleted")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.operators.ledger import side_of
 from tradeledger.operators.posting import NewRows, Posted, allocate_ids, conform, first_failure
+from tradeledger.session import cut_lineage
 from tradeledger.sources.tables import Snapshot
 
 
@@ -19,12 +20,12 @@ def post_payments(snap: Snapshot, side: str, requests: DataFrame) -> Posted:
     """
     s = side_of(side)
     clients = snap["client"].select(F.col("id").alias("party_id"), F.lit(True).alias("_known"))
-    out = (requests.join(clients, "party_id", "left")
+    out = cut_lineage(requests.join(clients, "party_id", "left")
            .withColumn("reason", first_failure((F.col("_known").isNull(), s.name),
                                                (F.col("amount").isNull(), "amount")))
-           .withColumn("accepted", F.col("reason").isNull())).cache()
+           .withColumn("accepted", F.col("reason").isNull()))
     table = snap[s.payment]
-    new = allocate_ids(out.where("accepted"), table, "payment_id").cache()
+    new = cut_lineage(allocate_ids(out.where("accepted"), table, "payment_id"))
     rows = new.select(F.col("payment_id").alias("id"), "date", "amount",
                       F.col("party_id").alias(s.party))
     outcomes = (out.join(new.select("seq", "payment_id"), "seq", "left")
@@ -46,11 +47,11 @@ def amend_payments(snap: Snapshot, side: str, requests: DataFrame) -> Posted:
     valid = F.col("amount").isNotNull() & (F.col("amount") != 0)
     latest = requests.groupBy("id").agg(
         F.max_by(F.when(valid, F.col("amount")), F.when(valid, F.col("seq"))).alias("_new"))
-    out = (latest.join(stored, "id", "left")
+    out = cut_lineage(latest.join(stored, "id", "left")
            .select("id", F.coalesce("_found", F.lit(False)).alias("found"), "amount_before",
                    F.when(F.col("_found").isNotNull(),
                           F.coalesce(F.col("_new").cast("decimal(18,2)"), F.col("amount_before")))
-                   .alias("amount_after"))).cache()
+                   .alias("amount_after")))
     changes = out.where("found").select("id", F.col("amount_after").alias("_after"))
     amended = (table.join(changes, "id", "left")
                .withColumn("amount", F.when(F.col("_after").isNotNull(), F.col("_after"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.numbering import consecutive_numbers
 from tradeledger.operators.admission import admit
+from tradeledger.session import cut_lineage
 from tradeledger.sources.tables import SCHEMAS, Snapshot
 
 # Staff ids that may be credited on a sale.
@@ -189,11 +190,11 @@ def post_sales(snap: Snapshot, requests: DataFrame) -> Posted:
                F.col("static_reason"), F.col("stock_reason"),
                F.when(~F.col("staff_ok"), F.lit("employee"))))
            .withColumn("accepted", F.col("reason").isNull()))
-    out = out.cache()
+    out = cut_lineage(out)
 
     def build() -> dict[str, DataFrame | NewRows]:
         accepted = out.where("accepted")
-        with_ids = allocate_ids(accepted, snap["sale"], "new_sale_id").cache()
+        with_ids = cut_lineage(allocate_ids(accepted, snap["sale"], "new_sale_id"))
         numbers = number_invoices(snap["sale"], with_ids.select(F.col("new_sale_id").alias("id"),
                                                                  "sale_type"))
         headers = (with_ids.join(numbers.withColumnRenamed("id", "new_sale_id").drop("sale_type"),
@@ -245,7 +246,7 @@ def cancel_sales(snap: Snapshot, requests: DataFrame) -> Posted:
         (F.coalesce(~F.col("is_active"), F.lit(False)), "cancelled"),
         (F.coalesce("bad_stock", F.lit(False)), "stock"),
         (F.col("seq") != F.col("_first"), "cancelled"))
-    out = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    out = cut_lineage(req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     done = out.where("accepted").select(F.col("sale_id").alias("id"), F.lit(True).alias("_cancel"))
     s = snap["sale"]
     sale_new = (s.join(done, "id", "left")
@@ -283,7 +284,7 @@ def settle_sales(snap: Snapshot, requests: DataFrame) -> Posted:
         (F.coalesce(~F.col("is_active"), F.lit(False)), "cancelled"),
         (F.col("paid").isNotNull() | (F.col("seq") > F.coalesce("_first", F.col("seq"))), "paid"),
         (bad_amount, "amount"))
-    out = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    out = cut_lineage(req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     settled = out.where("accepted").select(F.col("sale_id").alias("id"), F.col("amount").alias("_amt"))
     s = snap["sale"]
     sale_new = (s.join(settled, "id", "left")
@@ -321,12 +322,12 @@ def post_purchases(snap: Snapshot, requests: DataFrame) -> Posted:
     reason = F.coalesce(F.col("static_reason"), F.when(
         F.col("id").isNotNull() & (F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first"))),
         F.lit("duplicate id")))
-    out = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    out = cut_lineage(req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     accepted = out.where("accepted")
     ids_seen = snap["purchase"].select("id").unionByName(requests.select("id"))
     allocated = allocate_ids(accepted.where(F.col("id").isNull()), ids_seen, "_new")
-    with_ids = (accepted.join(allocated.select("seq", "_new"), "seq", "left")
-                .withColumn("purchase_id", F.coalesce("id", "_new"))).cache()
+    with_ids = cut_lineage(accepted.join(allocated.select("seq", "_new"), "seq", "left")
+                .withColumn("purchase_id", F.coalesce("id", "_new")))
     headers = with_ids.withColumn("id", F.col("purchase_id"))
     new_lines = allocate_ids(
         _lines(with_ids.select("seq", "lines")).join(
@@ -371,11 +372,11 @@ def reverse_purchases(snap: Snapshot, requests: DataFrame) -> Posted:
     # Checked at its turn, such a purchase never changes stock.
     turns = cand.join(unnamed, "purchase_id", "left").select("seq", F.col("_unnamed").isNull().alias("apply"))
     decisions = admit(stock_legs.unionByName(doc_legs), stock, turns)
-    out = (req.join(decisions, "seq", "left").join(unnamed, "purchase_id", "left")
+    out = cut_lineage(req.join(decisions, "seq", "left").join(unnamed, "purchase_id", "left")
            .withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown"))
                        .when(F.col("_unnamed"), F.coalesce("reason", F.lit("stock")))
                        .otherwise(F.col("reason")))
-           .withColumn("accepted", F.col("reason").isNull())).cache()
+           .withColumn("accepted", F.col("reason").isNull()))
     gone = out.where("accepted").select("purchase_id")
     removed_lines = snap["order_supplier"].join(gone, "purchase_id", "left_semi")
     lowered = removed_lines.where(F.col("quantity").isNotNull()).select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.operators.admission import admit
 from tradeledger.operators.posting import NewRows, Posted, allocate_ids, conform, first_failure
+from tradeledger.session import cut_lineage
 from tradeledger.sources.tables import Snapshot
 
 STORE = "store"
@@ -98,9 +99,9 @@ def post_transfers(snap: Snapshot, requests: DataFrame) -> Posted:
                     F.lit("stock").alias("reason")))
     decisions = admit(legs, stock_cells(snap), cand.select("seq", F.lit(True).alias("apply")),
                       missing_is_zero=True)
-    out = (req.join(decisions.withColumnRenamed("reason", "stock_reason"), "seq", "left")
+    out = cut_lineage(req.join(decisions.withColumnRenamed("reason", "stock_reason"), "seq", "left")
            .withColumn("reason", F.coalesce("static_reason", "stock_reason"))
-           .withColumn("accepted", F.col("reason").isNull())).cache()
+           .withColumn("accepted", F.col("reason").isNull()))
 
     labels = bin_labels(snap, out.where("accepted"))
 
@@ -187,9 +188,9 @@ def reverse_transfers(snap: Snapshot, requests: DataFrame) -> Posted:
                             F.lit(1).cast("bigint").alias("avail")).distinct()
     decisions = admit(legs, stock_cells(snap).unionByName(log_cells),
                       cand.select("seq", F.lit(True).alias("apply")), missing_is_zero=True)
-    out = (req.join(decisions.withColumnRenamed("reason", "stock_reason"), "seq", "left")
+    out = cut_lineage(req.join(decisions.withColumnRenamed("reason", "stock_reason"), "seq", "left")
            .withColumn("reason", F.coalesce("static_reason", "stock_reason"))
-           .withColumn("accepted", F.col("reason").isNull())).cache()
+           .withColumn("accepted", F.col("reason").isNull()))
     accepted = out.where("accepted")
     moves = (legs.where(F.col("loc") != "log").join(accepted.select("seq"), "seq", "left_semi")
              .select("product_id", "loc", "delta"))
