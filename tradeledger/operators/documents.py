@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions.dates import period
+from tradeledger.functions.text import contains_ci_ai
 from tradeledger.operators.ledger import active_sales, money
-from tradeledger.sources.tables import Snapshot
+from tradeledger.sources.tables import Snapshot, distinct_rows
 
 
 def client_names(snap: Snapshot, key: str, alias: str) -> DataFrame:
@@ -152,3 +153,24 @@ def sale_documents(snap: Snapshot) -> DataFrame:
     s = s.join(ln, "id", "left").withColumn("lines", F.coalesce("lines", empty_lines))
     return with_staff(s, snap).select("id", "date", "customer_id", "total_price", "paid",
                                       "is_active", "sale_type", "lines", "employee_ids")
+
+
+def document_search(snap: Snapshot, keyword: str) -> DataFrame:
+    """Every document of the parties whose name contains the keyword, ignoring case and accents."""
+    found = snap["client"].where(contains_ci_ai("name", keyword)).select(
+        F.col("id").alias("party_id"), F.col("name").alias("party"))
+    none = F.lit(None)
+    number = F.when(F.col("sale_type"), F.col("official_id")).when(~F.col("sale_type"), F.col("unofficial_id"))
+    kinds = [("sale", "sale", "customer_id", F.col("total_price"), F.col("paid"), number),
+             ("purchase", "purchase", "supplier_id", F.col("total_price"), F.col("paid"), none),
+             ("receipt", "payment_customer", "customer_id", none, F.col("amount"), none),
+             ("payment", "payment_supplier", "supplier_id", none, F.col("amount"), none),
+             ("quote", "price_quotas", "customer_id", F.col("total_price"), none, none)]
+    out = None
+    for kind, table, party, total, paid, no in kinds:
+        rows = snap[table].withColumnRenamed(party, "party_id").join(found, "party_id")
+        part = distinct_rows(rows, table).select(
+            F.lit(kind).alias("kind"), "id", "date", "party_id", "party", money(total).alias("total_price"),
+            money(paid).alias("paid"), no.cast("bigint").alias("number"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -151,6 +151,36 @@ def _lines(requests: DataFrame, col: str = "lines") -> DataFrame:
         F.col("line").isNotNull()).select("seq", "pos", "line.*")
 
 
+def sale_changes(snap: Snapshot, accepted: DataFrame) -> dict[str, DataFrame | NewRows]:
+    """What accepted sale requests change: headers numbered in their series, lines, staff links and
+    lowered store stock.  ``accepted`` has the columns of :func:`post_sales`' requests."""
+    with_ids = cut_lineage(allocate_ids(accepted, snap["sale"], "new_sale_id"))
+    numbers = number_invoices(snap["sale"], with_ids.select(F.col("new_sale_id").alias("id"),
+                                                             "sale_type"))
+    headers = (with_ids.join(numbers.withColumnRenamed("id", "new_sale_id").drop("sale_type"),
+                             "new_sale_id", "left")
+               .withColumn("official_id", F.when(F.col("sale_type"), F.col("number")))
+               .withColumn("unofficial_id", F.when(~F.col("sale_type"), F.col("number")))
+               .withColumn("is_active", F.lit(True))
+               .withColumn("id", F.col("new_sale_id")))
+    new_lines = allocate_ids(
+        _lines(with_ids.select("seq", "lines")).join(
+            with_ids.select("seq", "new_sale_id", "customer_id", "date"), "seq"),
+        snap["order_customer"], "id", order_by=("seq", "pos"))
+    new_lines = new_lines.withColumn("sale_id", F.col("new_sale_id"))
+    links = with_ids.select(F.col("new_sale_id").alias("sale_id"),
+                            F.explode(F.array_distinct("employees")).alias("employee_id"))
+    sold = _lines(with_ids.select("seq", "lines")).select("product_id",
+                                                          (-F.col("quantity")).alias("delta"))
+    return {
+        "sale": NewRows(snap["sale"], conform(headers, "sale")),
+        "order_customer": NewRows(snap["order_customer"], conform(new_lines, "order_customer")),
+        "sale_employee_association": NewRows(
+            snap["sale_employee_association"], conform(links, "sale_employee_association")),
+        "product": raise_store(snap, sold),
+    }
+
+
 def post_sales(snap: Snapshot, requests: DataFrame) -> Posted:
     """Posts sale requests against store stock.
 
@@ -192,35 +222,7 @@ def post_sales(snap: Snapshot, requests: DataFrame) -> Posted:
            .withColumn("accepted", F.col("reason").isNull()))
     out = cut_lineage(out)
 
-    def build() -> dict[str, DataFrame | NewRows]:
-        accepted = out.where("accepted")
-        with_ids = cut_lineage(allocate_ids(accepted, snap["sale"], "new_sale_id"))
-        numbers = number_invoices(snap["sale"], with_ids.select(F.col("new_sale_id").alias("id"),
-                                                                 "sale_type"))
-        headers = (with_ids.join(numbers.withColumnRenamed("id", "new_sale_id").drop("sale_type"),
-                                 "new_sale_id", "left")
-                   .withColumn("official_id", F.when(F.col("sale_type"), F.col("number")))
-                   .withColumn("unofficial_id", F.when(~F.col("sale_type"), F.col("number")))
-                   .withColumn("is_active", F.lit(True))
-                   .withColumn("id", F.col("new_sale_id")))
-        new_lines = allocate_ids(
-            _lines(with_ids.select("seq", "lines")).join(
-                with_ids.select("seq", "new_sale_id", "customer_id", "date"), "seq"),
-            snap["order_customer"], "id", order_by=("seq", "pos"))
-        new_lines = new_lines.withColumn("sale_id", F.col("new_sale_id"))
-        links = with_ids.select(F.col("new_sale_id").alias("sale_id"),
-                                F.explode(F.array_distinct("employees")).alias("employee_id"))
-        sold = _lines(with_ids.select("seq", "lines")).select("product_id",
-                                                              (-F.col("quantity")).alias("delta"))
-        return {
-            "sale": NewRows(snap["sale"], conform(headers, "sale")),
-            "order_customer": NewRows(snap["order_customer"], conform(new_lines, "order_customer")),
-            "sale_employee_association": NewRows(
-                snap["sale_employee_association"], conform(links, "sale_employee_association")),
-            "product": raise_store(snap, sold),
-        }
-
-    return Posted(out.select("seq", "sale_id", "accepted", "reason"), build)
+    return Posted(out.select("seq", "sale_id", "accepted", "reason"), lambda: sale_changes(snap, out.where("accepted")))
 
 
 def cancel_sales(snap: Snapshot, requests: DataFrame) -> Posted:
