@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tradeledger.functions.text import clean_text, name_key, normalise_part_number, strip_spaces
 from tradeledger.operators import lineage
-from tradeledger.operators.admission import components
+from tradeledger.operators.admission import admit, components
 from tradeledger.operators.posting import NewRows, Posted, allocate_ids, conform, first_failure
 from tradeledger.session import cut_lineage
 from tradeledger.sources.tables import Snapshot
@@ -307,3 +307,45 @@ def delete_employees(snap: Snapshot, employee_ids: DataFrame) -> Posted:
            .crossJoin(F.broadcast(orphaned)))
     kept = links.where(F.col("_req").isNull()).drop("_req")
     return Posted(out, {"sale_employee_association": kept})
+
+
+def update_names(snap: Snapshot, table: str, requests: DataFrame) -> Posted:
+    """Gives products new part numbers, or warehouses new names.  ``requests``: ``seq, id, value``, one for each id.
+
+    Values lose outer white space, and part numbers are upper-cased.  Reasons: 'name' (NULL or
+    empty), 'duplicate' (another row holds the value after earlier accepted requests; warehouse
+    names also compare ignoring case and accents).
+
+    A name is like a shelf with room for one: its holders take the room, a rename needs it at the
+    new name and gives it back at the old one.  So the rules of stock admission decide the batch,
+    however long the chains are along which names are passed on.
+    """
+    column = {"product": "part_number", "warehouse": "name"}[table]
+    clean = normalise_part_number if table == "product" else strip_spaces
+    key = (lambda c: c) if table == "product" else name_key
+    rows = snap[table].select("id", F.col(column).alias("stored"), F.nullif(clean(column), F.lit("")).alias("value"))
+    asked = requests.select("seq", "id", F.nullif(clean("value"), F.lit("")).alias("value"))
+    # One plain text stands for all that compare as equal.
+    texts = rows.select("value").unionByName(asked.select("value")).where("value is not null")
+    label = texts.groupBy(key(F.col("value")).alias("k")).agg(F.min(F.col("value").cast("string")).alias("loc"))
+    named = lambda df, out: df.withColumn("k", key(F.col("value"))).join(label, "k", "left").drop("k").withColumnRenamed("loc", out)
+    held = cut_lineage(named(rows, "old"))
+    req = cut_lineage(named(asked, "new").join(held.select("id", "stored", "old"), "id"))
+    place = F.lit(0).cast("bigint").alias("product_id")
+    room = held.where("old is not null").groupBy(F.col("old").alias("loc")).agg((1 - F.count(F.lit(1))).alias("avail")).select(place, "loc", "avail")
+    same = F.col("old").eqNullSafe(F.col("new"))
+    leg = lambda df, loc, delta, checked: df.select("seq", place, F.col(loc).alias("loc"), delta.cast("bigint").alias("delta"),
+                                                    F.lit(checked).alias("checked"), F.lit(0).alias("check_order"), F.lit("duplicate").alias("reason"))
+    valid = req.where("new is not null")
+    legs = leg(valid, "new", F.when(same, 0).otherwise(-1), True).unionByName(
+        leg(valid.where(~same & F.col("old").isNotNull()), "old", F.lit(1), False))
+    free = valid.select(place, F.col("new").alias("loc"), F.lit(1).cast("bigint").alias("avail")).distinct().join(room, "loc", "left_anti")
+    decisions = admit(legs, room.unionByName(free.select(room.columns)), valid.select("seq", F.lit(True).alias("apply")))
+    out = cut_lineage(req.join(decisions, "seq", "left").withColumn(
+        "reason", F.when(F.col("new").isNull(), "name").otherwise(F.col("reason"))).select(
+        F.lit(table).alias("kind"), "seq", "id", F.col("reason").isNull().alias("accepted"), "reason",
+        F.when(F.col("reason").isNull(), F.col("value")).otherwise(F.col("stored")).alias("value_after")))
+    whole = snap[table]
+    after = out.where("accepted").select("id", "value_after")
+    return Posted(out, lambda: {table: whole.join(after, "id", "left").withColumn(
+        column, F.coalesce("value_after", column)).select(*whole.columns)})

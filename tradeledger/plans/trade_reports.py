@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.operators import buying, directory, documents, drafts, quotes, receivables
+from tradeledger.operators import buying, costing, directory, documents, drafts, quotes, receivables
 from tradeledger.sources.tables import Snapshot
 
 
@@ -90,3 +90,13 @@ def supplier_category_filter(spark: SparkSession, snapshot_dir: str, category_id
 def supplier_category_review(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Categories that suppliers are listed under or deliver."""
     return directory.supplier_category_review(Snapshot(spark, snapshot_dir))
+
+
+def profit_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Revenue, cost and profit by month, category and brand."""
+    return costing.profit_report(Snapshot(spark, snapshot_dir))
+
+
+def year_end_inventory(spark: SparkSession, snapshot_dir: str, year: int = 2023) -> DataFrame:
+    """Stock when the year ended, and what it had cost."""
+    return costing.inventory_at(Snapshot(spark, snapshot_dir), dt.date(year + 1, 1, 1))
