@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeledger.functions.dates import period
 from tradeledger.operators.ledger import active_sales
 from tradeledger.session import cut_lineage
 from tradeledger.sources.tables import Snapshot
@@ -44,7 +43,7 @@ def purchase_proposal(snap: Snapshot, start: str, end: str) -> DataFrame:
                       .withColumn("stock", (F.col("store_qt") + F.col("_there")).cast("bigint"))
                       .where("stock <= preorder_level"))
     wanted = low.select("product_id")
-    recent = active_sales(snap).where(period("date", start, end)).select(F.col("id").alias("sale_id"))
+    recent = active_sales(snap, (start, end)).select(F.col("id").alias("sale_id"))
     sold = (snap["order_customer"].join(recent, "sale_id", "left_semi").join(wanted, "product_id", "left_semi")
             .dropDuplicates(["id"]).groupBy("product_id").agg(F.sum("quantity").alias("sold")))
     last = (snap["order_supplier"].join(wanted, "product_id", "left_semi").groupBy("product_id")

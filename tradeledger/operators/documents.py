@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.functions.dates import period
 from tradeledger.functions.text import contains_ci_ai
 from tradeledger.operators.ledger import active_sales, money
 from tradeledger.sources.tables import Snapshot, distinct_rows
@@ -63,7 +62,7 @@ def purchase_line_details(snap: Snapshot, lines: DataFrame | None = None) -> Dat
 
 def sales_register(snap: Snapshot, start: str, end: str) -> DataFrame:
     """Sales dated in ``[start, end)`` in every state, with customer and staff."""
-    s = snap["sale"].where(period("date", start, end))
+    s = snap.within("sale", start, end)
     s = s.join(client_names(snap, "customer_id", "customer"), "customer_id", "left")
     return with_staff(s, snap).select(
         "id", "date", "customer_id", "customer", "total_price", "paid", "sale_type", "is_active",
@@ -72,7 +71,7 @@ def sales_register(snap: Snapshot, start: str, end: str) -> DataFrame:
 
 def purchase_register(snap: Snapshot, start: str, end: str) -> DataFrame:
     """Purchases dated in ``[start, end)`` with the supplier's name."""
-    return (snap["purchase"].where(period("date", start, end))
+    return (snap.within("purchase", start, end)
             .join(client_names(snap, "supplier_id", "supplier"), "supplier_id", "left")
             .select("id", "date", "supplier_id", "supplier", "total_price", "paid",
                     "taxes_included"))
@@ -83,7 +82,7 @@ def payment_register(snap: Snapshot, start: str, end: str) -> DataFrame:
     parts = []
     for side, table, party in (("customer", "payment_customer", "customer_id"),
                                ("supplier", "payment_supplier", "supplier_id")):
-        parts.append(snap.clean(table, period("date", start, end))
+        parts.append(snap.clean(table, dated=(start, end))
                      .select(F.lit(side).alias("side"), "id", "date",
                              F.col(party).alias("party_id"), "amount"))
     pays = parts[0].unionByName(parts[1])
@@ -94,8 +93,7 @@ def payment_register(snap: Snapshot, start: str, end: str) -> DataFrame:
 def customer_sales(snap: Snapshot, customer_id: int, start: str, end: str,
                    sale_type: bool | None = None) -> DataFrame:
     """One customer's active sales in ``[start, end)``, optionally of one series."""
-    s = active_sales(snap).where((F.col("customer_id") == F.lit(customer_id))
-                                 & period("date", start, end))
+    s = active_sales(snap, (start, end)).where(F.col("customer_id") == F.lit(customer_id))
     if sale_type is not None:
         s = s.where(F.col("sale_type") == F.lit(sale_type))
     s = s.join(client_names(snap, "customer_id", "customer"), "customer_id", "left")
@@ -107,15 +105,14 @@ def employee_sales(snap: Snapshot, employee_id: int, start: str, end: str) -> Da
     """Active sales credited to one staff member, dated in ``[start, end)``."""
     links = (snap["sale_employee_association"].where(F.col("employee_id") == F.lit(employee_id))
              .select(F.col("sale_id").alias("id")))
-    s = active_sales(snap).where(period("date", start, end)).join(links, "id", "left_semi")
+    s = active_sales(snap, (start, end)).join(links, "id", "left_semi")
     return (s.join(client_names(snap, "customer_id", "customer"), "customer_id", "left")
             .select("id", "date", "customer_id", "customer", "total_price", "paid"))
 
 
 def product_sales(snap: Snapshot, product_id: int, start: str, end: str) -> DataFrame:
     """A product's lines on active sales, by the line's own date in ``[start, end)``."""
-    ln = snap.clean("order_customer", (F.col("product_id") == F.lit(product_id))
-                    & period("date", start, end))
+    ln = snap.clean("order_customer", F.col("product_id") == F.lit(product_id), (start, end))
     live = active_sales(snap).select(F.col("id").alias("sale_id"))
     ln = ln.join(live, "sale_id", "left_semi")
     return (ln.join(client_names(snap, "customer_id", "customer"), "customer_id", "left")
@@ -125,8 +122,7 @@ def product_sales(snap: Snapshot, product_id: int, start: str, end: str) -> Data
 
 def product_purchases(snap: Snapshot, product_id: int, start: str, end: str) -> DataFrame:
     """A product's purchase lines, by the line's own date in ``[start, end)``."""
-    ln = snap["order_supplier"].where((F.col("product_id") == F.lit(product_id))
-                                      & period("date", start, end))
+    ln = snap.within("order_supplier", start, end).where(F.col("product_id") == F.lit(product_id))
     return (ln.join(client_names(snap, "supplier_id", "supplier"), "supplier_id", "left")
             .select("id", "purchase_id", "date", "supplier_id", "supplier", "quantity",
                     "price_per_item", line_total().alias("total")))

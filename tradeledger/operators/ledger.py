@@ -52,14 +52,16 @@ def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def active_sales(snap: Snapshot) -> DataFrame:
-    """Sales that count in ledgers and reports: ``is_active`` exactly true."""
-    return snap["sale"].where(F.col("is_active"))
+def active_sales(snap: Snapshot, dated: tuple[str, str] | None = None) -> DataFrame:
+    """Sales that count in ledgers and reports, of a period if given: ``is_active`` exactly true."""
+    return (snap.within("sale", *dated) if dated else snap["sale"]).where(F.col("is_active"))
 
 
-def invoices(snap: Snapshot, side: str | Side) -> DataFrame:
+def invoices(snap: Snapshot, side: str | Side, dated: tuple[str, str] | None = None) -> DataFrame:
     s = side_of(side)
-    return active_sales(snap) if s is CUSTOMER else snap["purchase"]
+    if s is CUSTOMER:
+        return active_sales(snap, dated)
+    return snap.within("purchase", *dated) if dated else snap["purchase"]
 
 
 def ledger(snap: Snapshot, side: str | Side, *, numbers: bool = False,
@@ -223,7 +225,7 @@ def statement(snap: Snapshot, side: str | Side, start: str, end: str) -> DataFra
     product's description.
     """
     s = side_of(side)
-    hdr = invoices(snap, s).where(period("date", start, end))
+    hdr = invoices(snap, s, (start, end))
     paid = F.coalesce(F.col("paid"), zero_money()) if s is CUSTOMER else F.col("paid")
     hdr_cols = [F.col("id").alias(s.header_fk), F.col(s.party), F.col("date"), paid.alias("paid"),
                 F.col("total_price")]
@@ -247,7 +249,7 @@ def statement(snap: Snapshot, side: str | Side, start: str, end: str) -> DataFra
         money(F.col("quantity") * F.col("price_per_item")).alias("total"), "product_id",
         desc.alias("description"),
         *(["official_id", "unofficial_id", "sale_type"] if s is CUSTOMER else []))
-    pays = snap.clean(s.payment, period("date", start, end))
+    pays = snap.clean(s.payment, dated=(start, end))
     pay_rows = pays.select(
         F.col(s.party), F.lit("payment").alias("type"), "id",
         F.lit(None).cast("bigint").alias("line_id"), "date", F.col("amount").alias("paid"),

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeledger.functions.text import contains_ci_ai
+
 
 def _order(keys: Sequence[str | Column]) -> list[Column]:
     out = []
@@ -53,6 +55,20 @@ def sort_page(df: DataFrame, keys: Sequence[str | Column], page: int, per_page:
     return result
 
 
+def search(register: DataFrame, keyword: str | None = None, columns: Sequence[str] = (), *,
+           page: int | None = None, per_page: int = 50) -> DataFrame:
+    """The rows of a register that hold ``keyword`` in one of ``columns``, ignoring case and accents.
+
+    With ``page`` only that page, the latest first, with row numbers and the number of all rows found.
+    """
+    if keyword:
+        hit = F.lit(False)
+        for c in columns:
+            hit = hit | contains_ci_ai(c, keyword)
+        register = register.where(hit)
+    return register if page is None else sort_page(register, ["-date", "-id"], page, per_page)
+
+
 def page_count(df: DataFrame, per_page: int, count_col: str = "rows") -> DataFrame:
     """One row: the number of rows and the pages needed at ``per_page`` rows a page."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(count_col)).withColumn(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeledger.functions.dates import period
 from tradeledger.functions.text import clean_text
 from tradeledger.operators.documents import client_names, line_total, part_numbers
 from tradeledger.operators.ledger import active_sales
@@ -18,7 +17,7 @@ TERMS = ("payment", "supply_period", "supply_place", "attachment_period")
 
 def quote_register(snap: Snapshot, start: str, end: str) -> DataFrame:
     """Quotes of a period with the customer's name and the cleaned terms, NULL where empty."""
-    return (snap["price_quotas"].where(period("date", start, end))
+    return (snap.within("price_quotas", start, end)
             .join(client_names(snap, "customer_id", "customer"), "customer_id", "left")
             .select("id", "date", "customer_id", "customer", "total_price",
                     *(F.nullif(clean_text(c), F.lit("")).alias(c) for c in TERMS), F.size("lines").alias("n_lines")))

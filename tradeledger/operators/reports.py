@@ -6,36 +6,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.functions.dates import period
 from tradeledger.operators.ledger import active_sales, money
 from tradeledger.sources.tables import DATE_COLUMNS, Snapshot
 
 
-def daily_counts(invoices: DataFrame, start: str, end: str, out: str) -> DataFrame:
-    """Invoices per calendar day in ``[start, end)``; days without invoices give no row."""
-    return (invoices.where(period("date", start, end))
-            .groupBy(F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias(out)))
+# The dated tables that hold sales, purchases, payments and stock transfers.
+LEDGER_TABLES = ("sale", "purchase", "payment_customer", "payment_supplier", "order_customer", "order_supplier",
+                 "reallocation")
+
+
+def daily_counts(invoices: DataFrame, out: str) -> DataFrame:
+    """Invoices per calendar day; days without invoices give no row."""
+    return (invoices.groupBy(F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias(out)))
 
 
 def daily_sale_counts(snap: Snapshot, start: str, end: str) -> DataFrame:
-    return daily_counts(active_sales(snap), start, end, "sales")
+    return daily_counts(active_sales(snap, (start, end)), "sales")
 
 
 def daily_purchase_counts(snap: Snapshot, start: str, end: str) -> DataFrame:
-    return daily_counts(snap["purchase"], start, end, "purchases")
+    return daily_counts(snap.within("purchase", start, end), "purchases")
 
 
 def period_totals(snap: Snapshot, start: str, end: str) -> DataFrame:
     """Invoiced value (NULL when no value is known) and invoice count of a period."""
     def one(df: DataFrame, side: str) -> DataFrame:
-        return (df.where(period("date", start, end))
-                .agg(money(F.sum("total_price")).alias("value"),
+        return (df.agg(money(F.sum("total_price")).alias("value"),
                      F.count(F.lit(1)).alias("invoices"))
                 .select(F.lit(side).alias("side"), "value", "invoices"))
-    return one(active_sales(snap), "sale").unionByName(one(snap["purchase"], "purchase"))
+    return one(active_sales(snap, (start, end)), "sale").unionByName(
+        one(snap.within("purchase", start, end), "purchase"))
 
 
-def year_range(snap: Snapshot, tables: tuple[str, ...] = tuple(DATE_COLUMNS)) -> DataFrame:
+def year_range(snap: Snapshot, tables: tuple[str, ...] = LEDGER_TABLES) -> DataFrame:
     """First and last calendar year of each dated table (active sales only for ``sale``)."""
     parts = []
     for name in tables:

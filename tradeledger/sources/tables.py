@@ -7,12 +7,15 @@ a drifted extract is caught at the boundary rather than deep inside a report.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeledger.functions.dates import period
 from tradeledger.sources.log import exists
 
 MONEY = T.DecimalType(18, 2)
@@ -111,6 +114,14 @@ DATE_COLUMNS: dict[str, str] = {
 }
 
 
+# Partition column of tables stored by month.
+MONTH = "month"
+
+
+def without_month(df: DataFrame) -> DataFrame:
+    return df.drop(MONTH)
+
+
 class SchemaMismatch(ValueError):
     """Raised when a file's columns or types differ from the declared schema."""
 
@@ -170,14 +181,16 @@ class Snapshot(Mapping[str, DataFrame]):
                  tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.snapshot_dir = snapshot_dir
-        self._raw: dict[str, DataFrame] = dict(tables or {})
+        self._stored: dict[str, DataFrame] = dict(tables or {})
+        self._raw: dict[str, DataFrame] = {n: without_month(df) for n, df in self._stored.items()}
         self._clean: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._raw:
             if self.snapshot_dir is None or name not in SCHEMAS:
                 raise KeyError(name)
-            self._raw[name] = load_table(self.spark, self.snapshot_dir, name)
+            self._stored[name] = load_table(self.spark, self.snapshot_dir, name)
+            self._raw[name] = without_month(self._stored[name])
         return self._raw[name]
 
     def __iter__(self):
@@ -186,15 +199,26 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(list(iter(self)))
 
-    def clean(self, name: str, where: Column | None = None) -> DataFrame:
-        """The table without exact repeats, optionally restricted by ``where``.
+    def within(self, name: str, start: str | dt.date, end: str | dt.date) -> DataFrame:
+        """The rows dated in ``[start, end)``.  Of a table stored by month, only those months are read."""
+        self[name]
+        rows = self._stored[name]
+        if MONTH in rows.columns:
+            first, last = (F.trunc(F.lit(str(d)[:10]).cast("date"), "month") for d in (start, end))
+            rows = rows.where((F.col(MONTH) >= first) & (F.col(MONTH) <= last))
+        return without_month(rows).where(period(DATE_COLUMNS[name], start, end))
+
+    def clean(self, name: str, where: Column | None = None,
+              dated: tuple[str | dt.date, str | dt.date] | None = None) -> DataFrame:
+        """The table without exact repeats, optionally restricted by ``where`` and to a period.
 
         The restriction is applied before de-duplication (copies are identical, so this
         is equivalent) so that it reaches the Parquet scan as a pushed filter and only
         the matching rows are shuffled.
         """
-        if where is not None:
-            return distinct_rows(self[name].where(where), name)
+        if where is not None or dated is not None:
+            rows = self.within(name, *dated) if dated else self[name]
+            return distinct_rows(rows if where is None else rows.where(where), name)
         if name not in self._clean:
             self._clean[name] = distinct_rows(self[name], name)
         return self._clean[name]
