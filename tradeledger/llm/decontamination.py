@@ -165,6 +165,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns."""
+    """The documents that share no passage with the benchmark, with all their columns.
+
+    NULL and empty texts share none and stay.
+    """
     _, passages = contaminated_passages(docs, benchmark)
     return docs.join(passages.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

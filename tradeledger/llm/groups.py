@@ -40,6 +40,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("id"), F.col("v").alias("group")).distinct())
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def flagged(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The ``rows`` whose ``column`` may be among ``ids`` (id).
 

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, within and across documents.
 
-Lines are compared in lower case without blanks around them.  A line is signed by the ``GRAM``
+Lines are compared in lower case, with white space as single blanks and none around them.  A line is signed by the ``GRAM``
 characters from the beginning of each of its words on: their hashes fall into 16 ranges, and the
 least of each range is a mark.  Near copies have most marks in common, whether whole words or
 single letters differ.  Lines with two marks in common that are neighbours, or have one mark
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.groups import connected_groups, flagged
+from tradeledger.llm.groups import connected_groups, flagged, free_name
 from tradeledger.session import checkpoint_dir
 
 LEAST_WORDS = 5
@@ -25,7 +25,8 @@ RANGE_AT = 28
 
 
 def plain_line(raw: Column) -> Column:
-    return F.trim(F.lower(raw))
+    """A line as it is compared: in lower case, each run of white space as one blank."""
+    return F.trim(F.regexp_replace(F.lower(raw), r"[\s\x{A0}]+", " "))
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -156,13 +157,15 @@ def repeats_report(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents without their repeated lines; those with nothing left go.
 
-    A column n_chars, if there is one, follows the text.  Other columns stay as they are.
+    A column n_chars, if there is one, follows the text.  Other columns stay as they are,
+    and so do NULL and empty texts.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
+    name = free_name(docs, "removed")
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias(name))
+    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(name, i))
     new = docs.join(gone, "doc_id", "left").withColumn(
-        "text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+        "text", F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
-        new = new.withColumn("n_chars", F.when(F.col("removed").isNull(), F.col("n_chars")).otherwise(
+        new = new.withColumn("n_chars", F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(
             F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return new.where(F.col("removed").isNull() | (F.length(F.trim("text")) > 0)).select(docs.columns)
+    return new.where(F.col(name).isNull() | (F.length(F.trim("text")) > 0)).select(docs.columns)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeledger.llm.groups import free_name
 from tradeledger.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]++"
@@ -150,9 +151,14 @@ def mixture_report(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus itself: each document once for every copy, numbered by ``copy``."""
+    """The mixed corpus itself: each document once for every copy, numbered by ``copy``.
+
+    A column of that name is replaced.  Rows that share doc_id and source are taken equally often,
+    and rows without a doc_id count like all others, but get no extra copy by rounding.
+    """
     sizes = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"))
-    copies = mix(sizes).where(F.col("copies") > 0).select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("copies"))
+    of, by, times = (free_name(docs, n) for n in ("taken_id", "taken_source", "taken_times"))
+    copies = mix(sizes).where(F.col("copies") > 0).groupBy(F.col("doc_id").alias(of), F.col("source").alias(by)).agg(
+        F.max("copies").alias(times))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col(of)) & F.col("source").eqNullSafe(F.col(by)))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(times)))).drop(of, by, times))

@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and random-looking strings by character statistics.
 
 Assigned passwords and tokens, access key ids and long hexadecimal strings are recognised by
-their form.  Any other long token that has a digit is scored by two first-order Markov models
+their form.  Any other token of 12 or more characters is scored by two first-order Markov models
 over characters, one of random strings and one of ordinary words and identifiers; it counts
 as a secret where the log-likelihood ratio reaches ``RATIO``.  The models are trained on
 labelled samples, by default those that the corpus itself offers.
@@ -23,8 +23,8 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 BASE_KINDS = ("assign", "access", "hex")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Long tokens with a digit; the look-behind lets each run be tried once, from its start.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# Tokens with a letter, long enough for the models; the look-behind lets each run be tried once, from its start.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{12,}+"
 WORD = r"(?<![A-Za-z0-9_])[A-Za-z_][A-Za-z0-9_]{11,}+"
 SMOOTHING = 0.5
 RATIO = 12.0

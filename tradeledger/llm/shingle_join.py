@@ -359,6 +359,12 @@ def alike_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without their near copies: the smallest doc_id of each group stays."""
-    kept = alike_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """The documents without their near copies: the smallest doc_id of each group stays.
+
+    Of rows with one doc_id and text one stays; different texts under one id stay or go together.
+    Rows without a doc_id stay.
+    """
+    gone = alike_documents(docs).groupBy("doc_id").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most"))
+    gone = gone.where("least <> doc_id and most <> doc_id").select("doc_id")
+    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(left.where("doc_id is null"))
