@@ -59,28 +59,24 @@ def roots(products: DataFrame) -> DataFrame:
     in no family (it neither replaces an existing product nor is replaced by one).
 
     Doubles a running minimum instead of listing ancestors, so the work is
-    ``O(products x log(depth))`` however deep the chains.  Looping chains never run out
-    of predecessors, so the rounds are also bounded by ``log2(products)``: after that
-    many doublings every chain has visited all of its parts.
+    ``O(family members x log(depth))`` however deep the chains; products without a family take no
+    part in it.  Looping chains never run out of predecessors, so the rounds are also bounded by
+    ``log2(members)``: after that many doublings every chain has visited all of its parts.
     """
     edges = cut_lineage(parent_edges(products))
-    low = cut_lineage(products.select("id", F.col("id").alias("low")))
-    jump = edges.select("id", F.col("parent").alias("hop"))
-    n = products.count()
-    limit = max(1, math.ceil(math.log2(n + 1)) + 1)
-    rounds = 0
-    while rounds < limit and jump.limit(1).count() > 0:
-        hop_low = (jump.join(low.select(F.col("id").alias("hop"), F.col("low").alias("hl")), "hop")
-                   .select("id", "hl"))
-        low = cut_lineage(low.join(hop_low, "id", "left")
-                       .select("id", F.least("low", F.coalesce("hl", "low")).alias("low")))
-        jump = cut_lineage(jump.join(jump.select(F.col("id").alias("hop"), F.col("hop").alias("h2")), "hop")
-                        .select("id", F.col("h2").alias("hop")))
-        rounds += 1
-    in_family = (edges.select("id").unionByName(edges.select(F.col("parent").alias("id")))
-                 .distinct().withColumn("_fam", F.lit(True)))
-    return (low.join(in_family, "id", "left")
-            .select("id", F.when(F.col("_fam"), F.col("low")).cast("bigint").alias("root_id")))
+    first = edges.select(F.col("parent").alias("id")).distinct().join(edges, "id", "left_anti")
+    # Each member with the part 2^k steps back on its chain, and the smallest id before that part.
+    members = cut_lineage(edges.select("id", F.col("parent").alias("hop")).unionByName(
+        first.withColumn("hop", F.lit(None).cast("bigint"))).withColumn("low", F.col("id")))
+    for _ in range(math.ceil(math.log2(members.count() + 1)) + 1):
+        if not members.where("hop is not null").limit(1).count():
+            break
+        back = members.select(F.col("id").alias("at"), F.col("hop").alias("further"), F.col("low").alias("theirs"))
+        # Finished members look up their own id, which spreads them over all tasks.
+        joined = members.withColumn("at", F.coalesce("hop", "id")).join(back, "at")
+        members = cut_lineage(joined.select(
+            "id", F.when(F.col("hop").isNotNull(), F.col("further")).alias("hop"), F.least("low", "theirs").alias("low")))
+    return products.select("id").join(members.select("id", F.col("low").cast("bigint").alias("root_id")), "id", "left")
 
 
 def root_audit(products: DataFrame) -> DataFrame:
