@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.operators import buying, costing, directory, documents, drafts, quotes, receivables
+from tradeledger.operators import buying, costing, directory, documents, drafts, forecast, quotes, receivables
 from tradeledger.sources.tables import Snapshot
 
 
@@ -100,3 +100,8 @@ def profit_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def year_end_inventory(spark: SparkSession, snapshot_dir: str, year: int = 2023) -> DataFrame:
     """Stock when the year ended, and what it had cost."""
     return costing.inventory_at(Snapshot(spark, snapshot_dir), dt.date(year + 1, 1, 1))
+
+
+def demand_forecast(spark: SparkSession, snapshot_dir: str, first: str = "2024-01-01", last: str = "2025-01-01") -> DataFrame:
+    """Pieces sold and expected of every part, month by month."""
+    return forecast.demand_forecast(Snapshot(spark, snapshot_dir), dt.date.fromisoformat(first), dt.date.fromisoformat(last))
