@@ -118,6 +118,17 @@ def test_admission_example_from_the_rule(spark):
     assert _admit(spark, reqs, {(1, "s"): 5}) == {1: True, 2: False, 3: True}
 
 
+def test_only_open_requests_move_to_the_replay_task(spark, monkeypatch):
+    plans = []
+    cut = admission.cut_lineage
+    monkeypatch.setattr(admission, "cut_lineage",
+                        lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    reqs = [(seq, [((1, "s"), -q, True)], True) for seq, q in ((1, 4), (2, 3), (3, 1))]
+    assert _admit(spark, reqs, {(1, "s"): 5}) == {1: True, 2: False, 3: True}
+    # "false" would be a coalesce, which computes the running sums of all requests in that task too.
+    assert [("Repartition 1, true" in p, "Repartition 1, false" in p) for p in plans if "MapInPandas" in p] == [(True, False)]
+
+
 @pytest.mark.parametrize("replayed", [0, 15, 20_000])
 def test_admission_equals_replay_on_random_batches(spark, monkeypatch, replayed):
     monkeypatch.setattr(admission, "REPLAY", replayed)

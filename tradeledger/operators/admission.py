@@ -122,7 +122,8 @@ def admit(legs: DataFrame, stock: DataFrame, requests: DataFrame, *,
             "seq", F.struct("product_id", "loc").cast("string").alias("cell"), "net", "apply",
             F.coalesce("place", F.lit(0)).alias("place"), "why", F.col("drawn").isNotNull().alias("checked"),
             F.coalesce(F.col("avail") + F.col("sure") + F.col("drawn"), F.lit(0)).alias("left"))
+        # Only the open rows move to the one task; coalesce would sum up all rows there too.
         decided = decided.unionByName(cut_lineage(
-            rest.coalesce(1).mapInPandas(_replay, "seq long, ok boolean, reason string")))
+            rest.repartition(1).mapInPandas(_replay, "seq long, ok boolean, reason string")))
     return requests.select("seq").join(decided, "seq", "left").select(
         "seq", F.coalesce("ok", F.lit(True)).alias("ok"), "reason")
