@@ -17,12 +17,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeledger.session import cut_lineage
 from tradeledger.sources import log
 from tradeledger.sources.tables import DATE_COLUMNS, KEYS, SCHEMAS, check_schema, table_path
 
 # Tables of the raw extracts.
 EXTRACTS = ("client", "product", "warehouse", "product_warehouse", "reallocation", "sale", "order_customer",
             "sale_employee_association", "payment_customer", "purchase", "order_supplier", "payment_supplier")
+# Keys to look up are flagged by hash in a bitmap of half a megabyte, whatever their number.
+FLAG_BITS = 22
 
 
 def new_run_dir(root: str, prefix: str = "snapshot") -> str:
@@ -71,13 +74,25 @@ def _comparable(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _may_repeat(rows: DataFrame, keys: list[str], repeated: DataFrame) -> DataFrame:
+    """Adds ``_again``: false only where the key is certainly not among ``repeated``."""
+    slot = F.xxhash64(*keys).bitwiseAND(F.lit((1 << FLAG_BITS) - 1))
+    bucket, at = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    flags = repeated.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(at).alias("_flags"))
+    byte = F.conv(F.hex(F.substring("_flags", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    again = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(flags), bucket == F.col("_bucket"), "left").withColumn("_again", again).drop(
+        "_bucket", "_flags")
+
+
 def ingest(spark: SparkSession, raw_dir: str, root: str,
            names: tuple[str, ...] = EXTRACTS) -> tuple[DataFrame, str]:
     """Loads raw extracts with their declared schemas and publishes a clean snapshot.
 
     A file whose columns or types differ from the declaration fails the job.  Exact
     repeats are dropped; rows whose key is NULL or carried by two different rows are
-    set aside under ``_quarantine``.  Returns the per-table report
+    set aside under ``_quarantine``.  Whole rows are compared only where their key is NULL or
+    repeats, so of all others just the keys are shuffled.  Returns the per-table report
     ``(table_name, rows_read, rows_kept, repeats_dropped, null_keys, key_conflicts)``
     and the published folder.
     """
@@ -89,20 +104,24 @@ def ingest(spark: SparkSession, raw_dir: str, root: str,
         raw = spark.read.schema(SCHEMAS[name]).parquet(path)
         keys = list(KEYS[name])
         comparable = _comparable(raw)
-        kept = comparable.dropDuplicates()
         null_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
-        per_key = (kept.where(~null_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-        conflicts = per_key.where(F.col("_n") > 1).select(*keys)
-        bad = kept.where(null_key).unionByName(kept.join(conflicts, keys, "left_semi"))
-        good = kept.join(conflicts, keys, "left_anti").where(~null_key)
+        several = lambda rows: (rows.where(~null_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                                .where(F.col("_n") > 1).select(*keys))
+        marked = _may_repeat(comparable, keys, cut_lineage(several(raw)))
+        once = marked.where(~F.col("_again") & ~null_key).drop("_again")
+        compared = cut_lineage(marked.where(F.col("_again") | null_key).drop("_again").dropDuplicates())
+        conflicts = several(compared)
+        bad = compared.where(null_key).unionByName(compared.join(conflicts, keys, "left_semi"))
+        good = once.unionByName(compared.where(~null_key).join(conflicts, keys, "left_anti"))
         restore = [F.map_from_entries(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "map"
                    else F.col(f.name) for f in SCHEMAS[name].fields]
-        good.select(*restore).write.mode("errorifexists").parquet(os.path.join(run_dir, name))
-        bad.select(*restore).write.mode("errorifexists").parquet(
-            os.path.join(run_dir, "_quarantine", name))
+        folders = [os.path.join(run_dir, name), os.path.join(run_dir, "_quarantine", name)]
+        for rows, folder in zip((good, bad), folders):
+            rows.select(*restore).write.mode("errorifexists").parquet(folder)
         read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        stats = kept.agg(F.count(F.lit(1)).alias("rows_kept"),
-                         F.count_if(null_key).alias("null_keys"))
+        kept = spark.read.schema(SCHEMAS[name]).parquet(*folders)
+        stats = kept.agg(F.count(F.lit(1)).alias("rows_kept")).crossJoin(
+            compared.agg(F.count_if(null_key).alias("null_keys")))
         nconf = conflicts.agg(F.count(F.lit(1)).alias("key_conflicts"))
         reports.append(read.crossJoin(stats).crossJoin(nconf).select(
             F.lit(name).alias("table_name"), "rows_read", "rows_kept",
