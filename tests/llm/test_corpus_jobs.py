@@ -174,6 +174,24 @@ def test_short_lines_with_a_changed_word_are_near_copies(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(frame).collect()} == {*range(1000, 1100), 5001}
 
 
+def test_long_lines_with_letters_changed_in_many_words_are_near_copies(spark):
+    words = prose(41, 200).split(" ")
+    changed = " ".join(w[:-1] + "q" if i % 3 == 0 else w for i, w in enumerate(words))
+    # The last line begins like the first one and goes on with other words.
+    mixed = " ".join(words[:20] + prose(42, 180).split(" "))
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, changed), (3, mixed)], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(frame).collect()} == {2}
+
+
+def test_keys_of_lines_are_shuffled_once(spark):
+    classes = spark.createDataFrame([(1, 50, [1, 2, 3, 4]), (2, 50, [1, 2, 3, 9]), (3, 50, [5, 6, 7, 8])],
+                                    "line long, size int, marks array<int>")
+    found = line_dedup.lines_sharing_keys(classes)
+    assert {(r.line, r.lo, r.hi) for r in found.collect()} == {(1, 1, 2), (2, 1, 2)}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Window ") == 1
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_quality_is_learned_from_labels(spark, empty):
     texts = [(i, prose(i, 60) if i % 2 else re.sub(" ", "### ", prose(i, 60))) for i in range(400)]
     frame = spark.createDataFrame(texts + [(1000, None)], "doc_id long, text string")
