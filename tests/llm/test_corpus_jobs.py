@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,6 +193,27 @@ def test_keys_of_lines_are_shuffled_once(spark):
     assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
 
 
+def test_pairs_of_lines_are_dealt_into_passes_whole(spark):
+    pairs = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    parts = [{r.a for r in part.collect()} for part in line_dedup._passes(pairs, 300)]
+    assert len(parts) == 4 and max(map(len, parts)) < 350
+    assert sorted(a for part in parts for a in part) == list(range(1000))
+    assert [part.count() for part in line_dedup._passes(pairs.limit(0), 0)] == [0]
+
+
+@pytest.mark.parametrize("job", [line_dedup.repeats_report])
+def test_finished_steps_leave_no_shuffle_files(spark, docs, job):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = files()
+    result = job(docs)
+    end = time.monotonic() + 20
+    while files() - before and time.monotonic() < end:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not files() - before
+    assert result.count() == 12
+
+
 def test_quality_is_learned_from_labels(spark, empty):
     texts = [(i, prose(i, 60) if i % 2 else re.sub(" ", "### ", prose(i, 60))) for i in range(400)]
     frame = spark.createDataFrame(texts + [(1000, None)], "doc_id long, text string")
