@@ -201,7 +201,7 @@ def test_pairs_of_lines_are_dealt_into_passes_whole(spark):
     assert [part.count() for part in line_dedup._passes(pairs.limit(0), 0)] == [0]
 
 
-@pytest.mark.parametrize("job", [line_dedup.repeats_report])
+@pytest.mark.parametrize("job", [line_dedup.repeats_report, shingle_join.alike_documents])
 def test_finished_steps_leave_no_shuffle_files(spark, docs, job):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
